@@ -1,0 +1,25 @@
+"""Broadcast only behind a measured size.
+
+A join side is broadcast when a row count proves it small; otherwise the
+join is left to a shuffle join (which adaptive execution may still turn
+into a broadcast from runtime statistics).  Counting a Parquet table is
+answered from footers, so the check is cheap for source tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast explicitly.  At a few
+# hundred bytes per dimension row this stays well under the default
+# broadcast limits of executors.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    if max_rows <= 0:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
