@@ -17,10 +17,10 @@ SLASH_FORM = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def parse_mixed_date(c: Column) -> Column:
-    iso = F.when(F.regexp_like(c, F.lit(ISO_FORM)), F.try_to_date(c, F.lit("yyyy-M-d")))
+    iso = F.when(F.regexp_like(c, F.lit(ISO_FORM)), F.try_to_date(c, "yyyy-M-d"))
     slash = F.regexp_like(c, F.lit(SLASH_FORM))
-    day_first = F.when(slash, F.try_to_date(c, F.lit("d/M/yyyy")))
-    month_first = F.when(slash, F.try_to_date(c, F.lit("M/d/yyyy")))
+    day_first = F.when(slash, F.try_to_date(c, "d/M/yyyy"))
+    month_first = F.when(slash, F.try_to_date(c, "M/d/yyyy"))
     return F.coalesce(iso, day_first, month_first)
 
 
