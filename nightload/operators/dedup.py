@@ -16,20 +16,25 @@ from pyspark.sql import functions as F
 
 def keep_first(
     df: DataFrame,
-    key: str,
+    key: str | list[str],
     order: list[str],
     columns: list[str],
     copies: str | None = "copies",
 ) -> DataFrame:
-    """One row per non-NULL ``key``: the row first in ``order``, with ``columns``.
+    """One row per ``key`` value with no NULL part: the row first in ``order``.
 
-    ``order`` must have no ties within a key.  With ``copies`` the number
-    of rows of the key is added under that name.
+    ``order`` must have no ties within a key; ``columns`` are carried from
+    the chosen row.  With ``copies`` the number of rows of the key is added
+    under that name.
     """
-    carried = [c for c in columns if c not in order and c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    carried = [c for c in columns if c not in order and c not in keys]
     aggs = [F.min(F.struct(*[F.col(c) for c in order + carried])).alias("_first")]
     if copies:
         aggs.append(F.count(F.lit(1)).alias(copies))
-    out = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    out = df.where(present).groupBy(*keys).agg(*aggs)
     picked = [F.col(f"_first.{c}").alias(c) for c in order + carried]
-    return out.select(key, *picked, *([copies] if copies else []))
+    return out.select(*keys, *picked, *([copies] if copies else []))
