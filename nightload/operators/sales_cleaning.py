@@ -113,12 +113,16 @@ def validation_reason(df: DataFrame) -> Column:
     )
 
 
-def judged_first_lines(extract: DataFrame) -> DataFrame:
+def judge(firsts: DataFrame) -> DataFrame:
     """First lines with the reason each one is kept or rejected."""
-    firsts = first_lines(extract)
     return firsts.withColumn("reason", validation_reason(firsts))
 
 
+def judged_first_lines(extract: DataFrame) -> DataFrame:
+    """First lines of the extract with their verdicts."""
+    return judge(first_lines(extract))
+
+
 def clean_sales_wide(extract: DataFrame) -> DataFrame:
     """Kept sales before narrowing to the declared types.
 
@@ -126,7 +130,12 @@ def clean_sales_wide(extract: DataFrame) -> DataFrame:
     constraint check can see an out-of-range value; ``file_name`` and
     ``line_no`` of the kept line are carried for tracing.
     """
-    kept = judged_first_lines(extract).where(F.col("reason") == "kept")
+    return kept_wide(judged_first_lines(extract))
+
+
+def kept_wide(judged: DataFrame) -> DataFrame:
+    """The kept first lines typed as fact rows, in wide types."""
+    kept = judged.where(F.col("reason") == "kept")
     price = parse_decimal(F.col("prix_unitaire"))
     quantity = integer_part(F.col("quantite"))
     return kept.select(
@@ -144,13 +153,17 @@ def clean_sales_wide(extract: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(extract: DataFrame) -> DataFrame:
-    """Kept sales with the fact table's declared business columns and types."""
+def narrow(wide: DataFrame) -> DataFrame:
+    """Wide fact rows narrowed to the declared business columns and types."""
     spec_cols = [(c, t) for c, t in FACT_VENTES.columns if c in FACT_VENTES.business_columns]
-    wide = clean_sales_wide(extract)
     return wide.select(*[F.col(c).try_cast(t).alias(c) for c, t in spec_cols])
 
 
+def clean_sales(extract: DataFrame) -> DataFrame:
+    """Kept sales with the fact table's declared business columns and types."""
+    return narrow(clean_sales_wide(extract))
+
+
 def _reason_frame(spark: SparkSession, reasons: list[str]) -> DataFrame:
     return spark.createDataFrame([(r, i) for i, r in enumerate(reasons)], "reason string, _i int")
 
