@@ -13,38 +13,47 @@ from pyspark.sql import functions as F
 
 NUMERIC_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+# Whitespace removed around numbers: space, tab, newline, CR, form feed, VT.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove surrounding ASCII whitespace (space, tab, newline, CR, FF, VT)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove surrounding whitespace (space, tab, newline, CR, FF, VT)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
-def is_numeric(c: Column) -> Column:
-    """True for numeric text, False for other text, NULL for NULL."""
-    return F.regexp_like(strip_ws(c), F.lit(NUMERIC_PATTERN))
+def _stripped(c: Column, stripped: bool) -> Column:
+    return c if stripped else strip_ws(c)
 
 
-def is_whole(c: Column) -> Column:
+def is_numeric(c: Column, stripped: bool = False) -> Column:
+    """True for numeric text, False for other text, NULL for NULL.
+
+    With ``stripped=True`` the caller passes text already stripped, so a
+    cell parsed by several rules is stripped once.
+    """
+    return F.regexp_like(_stripped(c, stripped), F.lit(NUMERIC_PATTERN))
+
+
+def is_whole(c: Column, stripped: bool = False) -> Column:
     """True for numeric text without a non-zero fraction ('42', '42.00')."""
-    return F.regexp_like(strip_ws(c), F.lit(WHOLE_PATTERN))
+    return F.regexp_like(_stripped(c, stripped), F.lit(WHOLE_PATTERN))
 
 
-def integer_part(c: Column) -> Column:
+def integer_part(c: Column, stripped: bool = False) -> Column:
     """The numeric value truncated toward zero, as bigint; NULL unless numeric.
 
-    '42.9' gives 42 and '-0.5' gives 0.  The digits are cut rather than
-    rounded, so a 13-digit id never goes through a narrow decimal.
+    '42.9' gives 42 and '-0.5' gives 0.  The digits before the dot are
+    cast, so a 13-digit id never goes through a narrow decimal.
     """
-    s = strip_ws(c)
-    return F.when(
-        is_numeric(c), F.regexp_extract(s, r"^([+-]?[0-9]+)", 1).try_cast("bigint")
-    )
+    s = _stripped(c, stripped)
+    return F.when(is_numeric(s, True), F.substring_index(s, ".", 1).try_cast("bigint"))
 
 
-def parse_decimal(c: Column, precision: int = 20, scale: int = 8) -> Column:
+def parse_decimal(c: Column, precision: int = 20, scale: int = 8, stripped: bool = False) -> Column:
     """The exact decimal value of numeric text, NULL for anything else."""
-    return F.when(is_numeric(c), strip_ws(c).try_cast(f"decimal({precision},{scale})"))
+    s = _stripped(c, stripped)
+    return F.when(is_numeric(s, True), s.try_cast(f"decimal({precision},{scale})"))
 
 
 def round_money(c: Column, scale: int = 2) -> Column:

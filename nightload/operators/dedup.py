@@ -1,16 +1,21 @@
 """Keep the first row per key in source order.
 
-``dropDuplicates`` keeps an arbitrary row.  Here the first row is the
-minimum of a struct whose leading fields are the source-order columns, so
-the choice depends only on the data, never on partitioning.  The
-aggregation is partial: each map task reduces a hot key to one row before
-the shuffle, so a key holding a large share of the rows does not overload
-one reducer.
+``dropDuplicates`` keeps an arbitrary row; here the first row in the
+source-order columns is kept, so the choice depends only on the data,
+never on partitioning.  Both plans reduce a hot key before the shuffle, so
+a key holding a large share of the rows never lands whole on one reducer:
+
+* without a copy count, ``row_number() = 1`` over the key, which Spark
+  plans as a partial ``WindowGroupLimit`` on the map side (top-1 per key
+  and task) followed by the final one;
+* with a copy count, one aggregate of the minimum of a struct led by the
+  order columns plus a row count, partially aggregated map-side, so the
+  input is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,12 +34,22 @@ def keep_first(
     """
     keys = [key] if isinstance(key, str) else list(key)
     carried = [c for c in columns if c not in order and c not in keys]
-    aggs = [F.min(F.struct(*[F.col(c) for c in order + carried])).alias("_first")]
-    if copies:
-        aggs.append(F.count(F.lit(1)).alias(copies))
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    out = df.where(present).groupBy(*keys).agg(*aggs)
+    rows = df.where(present)
+    if not copies:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return (
+            rows.select(*keys, *order, *carried)
+            .withColumn("_rn", F.row_number().over(w))
+            .where(F.col("_rn") == 1)
+            .drop("_rn")
+        )
+    aggs = [
+        F.min(F.struct(*[F.col(c) for c in order + carried])).alias("_first"),
+        F.count(F.lit(1)).alias(copies),
+    ]
+    out = rows.groupBy(*keys).agg(*aggs)
     picked = [F.col(f"_first.{c}").alias(c) for c in order + carried]
-    return out.select(*keys, *picked, *([copies] if copies else []))
+    return out.select(*keys, *picked, copies)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.functions.dates import parse_mixed_date
-from nightload.functions.numbers import integer_part, is_numeric, is_whole, parse_decimal
+from nightload.functions.numbers import integer_part, is_numeric, is_whole, parse_decimal, strip_ws
 from nightload.functions.text import first_chars
 from nightload.functions.tokens import null_if_token
 from nightload.operators.dedup import keep_first
@@ -79,48 +79,74 @@ def key_reason(vente_id: Column) -> Column:
 
 def keyed_lines(extract: DataFrame) -> DataFrame:
     """Lines with a whole-number sale id, with that id as ``vente_key``."""
-    return extract.where(is_whole(F.col("vente_id"))).withColumn(
-        "vente_key", integer_part(F.col("vente_id"))
+    vid = F.col("_vid")
+    return (
+        extract.withColumn("_vid", strip_ws(F.col("vente_id")))
+        .where(is_whole(vid, True))
+        .withColumn("vente_key", F.substring_index(vid, ".", 1).try_cast("bigint"))
+        .drop("_vid")
     )
 
 
-def first_lines(extract: DataFrame) -> DataFrame:
-    """The first line of every sale id, with its copies count."""
+def first_lines(extract: DataFrame, copies: bool = False) -> DataFrame:
+    """The first line of every sale id, with its ``copies`` count when asked."""
     return keep_first(
         keyed_lines(extract),
         key="vente_key",
         order=ORDER,
         columns=["vente_id", *RULE_COLUMNS],
+        copies="copies" if copies else None,
     )
 
 
-def validation_reason(df: DataFrame) -> Column:
-    """The first rule after deduplication that a line fails, else 'kept'."""
-    q = F.col("quantite")
-    quantity_ok = F.coalesce(is_whole(q), F.lit(False)) & ~F.coalesce(
-        integer_part(q) < 0, F.lit(False)
+PARSED = ["_date", "_qty_whole", "_qty", "_price", "_pid", "_cid", "_pid_bad", "_cid_bad"]
+
+
+def parsed_cells(df: DataFrame) -> DataFrame:
+    """Each rule cell parsed once into helper columns shared by the rules and outputs."""
+    stripped = df.select(
+        "*",
+        strip_ws(F.col("quantite")).alias("_q"),
+        strip_ws(F.col("prix_unitaire")).alias("_p"),
+        strip_ws(F.col("produit_id")).alias("_pi"),
+        strip_ws(F.col("client_id")).alias("_ci"),
     )
-    ref_bad = (F.col("produit_id").isNotNull() & ~is_numeric(F.col("produit_id"))) | (
-        F.col("client_id").isNotNull() & ~is_numeric(F.col("client_id"))
+    return stripped.select(
+        *df.columns,
+        parse_mixed_date(F.col("date_vente")).alias("_date"),
+        is_whole(F.col("_q"), True).alias("_qty_whole"),
+        integer_part(F.col("_q"), True).alias("_qty"),
+        parse_decimal(F.col("_p"), stripped=True).alias("_price"),
+        integer_part(F.col("_pi"), True).alias("_pid"),
+        integer_part(F.col("_ci"), True).alias("_cid"),
+        (F.col("_pi").isNotNull() & ~is_numeric(F.col("_pi"), True)).alias("_pid_bad"),
+        (F.col("_ci").isNotNull() & ~is_numeric(F.col("_ci"), True)).alias("_cid_bad"),
+    )
+
+
+def validation_reason() -> Column:
+    """The first rule after deduplication that a line fails, else 'kept'."""
+    quantity_ok = F.coalesce(F.col("_qty_whole"), F.lit(False)) & ~F.coalesce(
+        F.col("_qty") < 0, F.lit(False)
     )
     return (
-        F.when(parse_mixed_date(F.col("date_vente")).isNull(), "bad_date")
+        F.when(F.col("_date").isNull(), "bad_date")
         .when(~quantity_ok, "bad_quantity")
-        .when(parse_decimal(F.col("prix_unitaire")).isNull(), "bad_price")
+        .when(F.col("_price").isNull(), "bad_price")
         .when(F.col("canal").isNull(), "missing_channel")
-        .when(F.coalesce(ref_bad, F.lit(False)), "bad_reference")
+        .when(F.col("_pid_bad") | F.col("_cid_bad"), "bad_reference")
         .otherwise("kept")
     )
 
 
 def judge(firsts: DataFrame) -> DataFrame:
-    """First lines with the reason each one is kept or rejected."""
-    return firsts.withColumn("reason", validation_reason(firsts))
+    """First lines with the reason each one is kept or rejected (and parsed cells)."""
+    return parsed_cells(firsts).withColumn("reason", validation_reason())
 
 
-def judged_first_lines(extract: DataFrame) -> DataFrame:
+def judged_first_lines(extract: DataFrame, copies: bool = False) -> DataFrame:
     """First lines of the extract with their verdicts."""
-    return judge(first_lines(extract))
+    return judge(first_lines(extract, copies))
 
 
 def clean_sales_wide(extract: DataFrame) -> DataFrame:
@@ -136,13 +162,13 @@ def clean_sales_wide(extract: DataFrame) -> DataFrame:
 def kept_wide(judged: DataFrame) -> DataFrame:
     """The kept first lines typed as fact rows, in wide types."""
     kept = judged.where(F.col("reason") == "kept")
-    price = parse_decimal(F.col("prix_unitaire"))
-    quantity = integer_part(F.col("quantite"))
+    price = F.col("_price")
+    quantity = F.col("_qty")
     return kept.select(
         F.col("vente_key").alias("vente_id"),
-        parse_mixed_date(F.col("date_vente")).alias("date_vente"),
-        F.coalesce(integer_part(F.col("produit_id")), F.lit(-1)).alias("produit_id"),
-        F.coalesce(integer_part(F.col("client_id")), F.lit(-1)).alias("client_id"),
+        F.col("_date").alias("date_vente"),
+        F.coalesce(F.col("_pid"), F.lit(-1)).alias("produit_id"),
+        F.coalesce(F.col("_cid"), F.lit(-1)).alias("client_id"),
         quantity.alias("quantite"),
         price.alias("raw_price"),
         F.bround(price, 2).alias("prix_unitaire"),
@@ -181,7 +207,7 @@ def cleaning_counts(extract: DataFrame) -> DataFrame:
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    judged = judged_first_lines(extract)
+    judged = judged_first_lines(extract, copies=True)
     by_verdict = judged.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
     dups = judged.agg(
         F.lit("duplicate").alias("reason"),
