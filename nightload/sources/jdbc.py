@@ -23,7 +23,7 @@ def column_bounds(
     """(min, max) of ``column``, computed by the database."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties or {}).first()
-    return row["lo"] if "lo" in row else row[0], row["hi"] if "hi" in row else row[1]
+    return row[0], row[1]
 
 
 def read_partitioned(
