@@ -224,14 +224,14 @@ def cleaning_counts(extract: DataFrame) -> DataFrame:
     )
 
 
-def line_reasons(extract: DataFrame) -> DataFrame:
-    """Every line with its reason.
+def line_reasons(extract: DataFrame, judged: DataFrame | None = None) -> DataFrame:
+    """Every line with its reason (``judged`` first lines may be given, e.g. staged).
 
     Later copies are found by joining lines to the first lines on
     (sale id, file, line): the join key spreads a hot sale id over many
     partitions.
     """
-    judged = judged_first_lines(extract).select(
+    judged = (judged if judged is not None else judged_first_lines(extract)).select(
         "vente_key", *ORDER, F.col("reason").alias("_verdict")
     )
     keyed = extract.withColumn("_key_reason", key_reason(F.col("vente_id"))).withColumn(
@@ -243,8 +243,8 @@ def line_reasons(extract: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason).drop("_key_reason", "_verdict")
 
 
-def sales_rejects(extract: DataFrame) -> DataFrame:
+def sales_rejects(extract: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """Rejected lines with their reason and raw cells, for a quarantine table."""
-    return line_reasons(extract).where(F.col("reason") != "kept").select(
+    return line_reasons(extract, judged).where(F.col("reason") != "kept").select(
         *ORDER, "reason", "vente_id", *RULE_COLUMNS
     )

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # hundred bytes per dimension row this stays well under the default
 # broadcast limits of executors.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+# Largest side of bare 64-bit keys that is broadcast (about 8 bytes a row,
+# so a few hundred MB at most in the executors' hash relation).
+KEY_BROADCAST_ROWS = 20_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

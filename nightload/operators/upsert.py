@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightload.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from nightload.operators.sizing import KEY_BROADCAST_ROWS, broadcast_if_small
 from nightload.schema import TableSpec
 
 
@@ -44,7 +44,7 @@ def upsert(
     batch: DataFrame,
     spec: TableSpec,
     run_time: dt.datetime,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int = KEY_BROADCAST_ROWS,
 ) -> DataFrame:
     """The new table: ``target`` with ``batch`` applied on ``spec.key`` at ``run_time``."""
     key = spec.key
@@ -64,13 +64,34 @@ def upsert(
     return spec.conform(untouched.unionByName(applied))
 
 
-def upsert_summary(target: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows submitted; keys inserted, updated, actually changed; target rows untouched."""
+def matched_target(
+    target: DataFrame, rows: DataFrame, spec: TableSpec, columns: list[str], broadcast_rows: int
+) -> DataFrame:
+    """Target rows whose key is in the batch, columns renamed ``_t_<name>``.
+
+    A semi join against the broadcast batch keys (when proven small) keeps
+    the target's scan map-side: the target is never shuffled.
+    """
+    key = spec.key
+    keys = broadcast_if_small(rows.select(key), broadcast_rows)
+    current = spec.conform(target).select(key, *[F.col(c).alias(f"_t_{c}") for c in columns])
+    return current.join(keys, key, "left_semi")
+
+
+def upsert_summary(
+    target: DataFrame, batch: DataFrame, spec: TableSpec, broadcast_rows: int = KEY_BROADCAST_ROWS
+) -> DataFrame:
+    """Rows submitted; keys inserted, updated, actually changed; target rows untouched.
+
+    Keys are unique on both sides, so the untouched target rows are the
+    target's rows minus the updated keys.  Pass a materialized batch (the
+    size check counts it).
+    """
     key = spec.key
     business = [c for c in spec.business_columns if c != key]
     rows = spec.conform(batch).select(key, *business)
-    current = spec.conform(target).select(
-        key, *[F.col(c).alias(f"_t_{c}") for c in business], F.lit(True).alias("_in_target")
+    current = matched_target(target, rows, spec, business, broadcast_rows).withColumn(
+        "_in_target", F.lit(True)
     )
     joined = rows.join(current, key, "left")
     differs = F.lit(False)
@@ -83,20 +104,27 @@ def upsert_summary(target: DataFrame, batch: DataFrame, spec: TableSpec) -> Data
         F.count_if(in_target).alias("updated"),
         F.count_if(in_target & differs).alias("changed"),
     )
-    untouched = (
-        spec.conform(target)
-        .select(key)
-        .join(broadcast_if_small(rows.select(key)), key, "left_anti")
-        .agg(F.count(F.lit(1)).alias("untouched"))
+    target_rows = target.agg(F.count(F.lit(1)).alias("_target_rows"))
+    return counts.crossJoin(target_rows).select(
+        "submitted",
+        "inserted",
+        "updated",
+        "changed",
+        (F.col("_target_rows") - F.col("updated")).alias("untouched"),
     )
-    return counts.crossJoin(untouched)
 
 
-def changed_columns(target: DataFrame, batch: DataFrame, spec: TableSpec, columns: list[str]) -> DataFrame:
+def changed_columns(
+    target: DataFrame,
+    batch: DataFrame,
+    spec: TableSpec,
+    columns: list[str],
+    broadcast_rows: int = KEY_BROADCAST_ROWS,
+) -> DataFrame:
     """Per key in both, the columns the overwrite changes and how many it erases."""
     key = spec.key
     rows = spec.conform(batch).select(key, *columns)
-    current = spec.conform(target).select(key, *[F.col(c).alias(f"_t_{c}") for c in columns])
+    current = matched_target(target, rows, spec, columns, broadcast_rows)
     joined = rows.join(current, key, "inner")
     names = F.array_compact(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_t_{c}")), F.lit(c)) for c in columns])

@@ -31,7 +31,7 @@ from nightload.operators import stock_rollup as rollup
 from nightload.plans import customers
 from nightload.plans import sql_rules as q
 from nightload.schema import DIM_CLIENTS, DIM_PRODUITS, FACT_VENTES, TableSpec
-from nightload.session import work_dir
+from nightload.session import checkpoint_dir, work_dir
 from nightload.sources import api_pages as api
 from nightload.sources.tables import read_table
 
@@ -100,16 +100,23 @@ def load_table(
 def run_sales_load(
     spark: SparkSession, raw_lines: DataFrame, target: DataFrame, run_time: dt.datetime, out_dir: str
 ) -> LoadResult:
-    """Raw sales lines -> cleaned batch -> upserted fact table at ``out_dir``."""
+    """Raw sales lines -> cleaned batch -> upserted fact table at ``out_dir``.
+
+    The first lines and their verdicts are staged once; the batch and the
+    quarantine of rejected lines both read that staged copy.
+    """
     lines = sc.sales_extract(raw_lines)
+    judged_path = f"{out_dir}/_staging/judged_sales"
+    sc.judged_first_lines(lines).write.mode("overwrite").parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
     return load_table(
         spark,
         target,
-        sc.clean_sales_wide(lines),
+        sc.kept_wide(judged),
         FACT_VENTES,
         run_time,
         out_dir,
-        rejects=sc.sales_rejects(lines),
+        rejects=sc.sales_rejects(lines, judged),
     )
 
 
@@ -268,13 +275,15 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_upsert_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """What tonight's sales upsert does: submitted, inserted, updated, changed, untouched."""
-    batch = sc.clean_sales(sc.sales_extract(read_table(spark, base_dir, "ventes_csv")))
+    checkpoint_dir(spark)
+    batch = sc.clean_sales(sc.sales_extract(read_table(spark, base_dir, "ventes_csv"))).checkpoint()
     return upsert.upsert_summary(read_table(spark, base_dir, "fact_ventes"), batch, FACT_VENTES)
 
 
 def dim_clients_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per existing customer re-sent by the API, the columns the overwrite changes."""
-    batch = cc.clean_customers(customers.api_records(spark, base_dir))
+    checkpoint_dir(spark)
+    batch = cc.clean_customers(customers.api_records(spark, base_dir)).checkpoint()
     return upsert.changed_columns(
         read_table(spark, base_dir, "dim_clients"), batch, DIM_CLIENTS, CLIENT_CHANGE_COLUMNS
     )
