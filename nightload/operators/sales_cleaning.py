@@ -197,23 +197,21 @@ def _reason_frame(spark: SparkSession, reasons: list[str]) -> DataFrame:
 def cleaning_counts(extract: DataFrame) -> DataFrame:
     """Lines per reason, all nine reasons present.
 
-    Computed from aggregates only: key failures from the lines, duplicates
-    as copies beyond the first, and the first lines' own verdicts.
+    Computed from aggregates only: key failures and keyed lines from the
+    lines, the first lines' own verdicts, and duplicates as keyed lines
+    beyond the first of each sale id.
     """
     spark = extract.sparkSession
-    by_key = (
-        extract.select(key_reason(F.col("vente_id")).alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("lines"))
+    by_key = extract.groupBy(key_reason(F.col("vente_id")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines")
     )
-    judged = judged_first_lines(extract, copies=True)
-    by_verdict = judged.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
-    dups = judged.agg(
-        F.lit("duplicate").alias("reason"),
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("lines"),
+    by_verdict = judged_first_lines(extract).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    keyed = by_key.where(F.col("reason").isNull()).select(F.col("lines").alias("_keyed"))
+    firsts = by_verdict.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("_firsts"))
+    dups = keyed.crossJoin(firsts).select(
+        F.lit("duplicate").alias("reason"), (F.col("_keyed") - F.col("_firsts")).alias("lines")
     )
-    counts = by_key.unionByName(by_verdict).unionByName(dups)
+    counts = by_key.where(F.col("reason").isNotNull()).unionByName(by_verdict).unionByName(dups)
     return (
         _reason_frame(spark, REASONS)
         .join(counts, "reason", "left")
