@@ -33,6 +33,9 @@ from nightload.plans import sql_rules as q
 from nightload.schema import DIM_CLIENTS, DIM_PRODUITS, FACT_VENTES, TableSpec
 from nightload.session import checkpoint_dir, work_dir
 from nightload.sources import api_pages as api
+from nightload.sources.api_http import fetch_and_store
+from nightload.sources.csv_lines import read_csv_lines
+from nightload.sources.jdbc import read_partitioned
 from nightload.sources.tables import read_table
 
 SALES_RUN_TIME = dt.datetime(2026, 1, 1, 2, 0, 0)
@@ -120,6 +123,36 @@ def run_sales_load(
     )
 
 
+def run_sales_load_from_csv(
+    spark: SparkSession,
+    csv_paths: str | list[str],
+    target: DataFrame,
+    run_time: dt.datetime,
+    out_dir: str,
+    multiline: bool = True,
+) -> LoadResult:
+    """The sales load starting from the day's CSV files (header row, cells as text)."""
+    lines = read_csv_lines(spark, csv_paths, sc.CELL_COLUMNS, f"{out_dir}/_staging/raw_csv", multiline)
+    return run_sales_load(spark, lines, target, run_time, out_dir)
+
+
+def run_customers_load_live(
+    spark: SparkSession,
+    endpoints: list[str],
+    target: DataFrame,
+    run_time: dt.datetime,
+    out_dir: str,
+    **api_options,
+) -> LoadResult:
+    """The customer load starting from the live API.
+
+    Every page is fetched once and stored under ``out_dir/raw_pages``; the
+    page check, cleaning and upsert read the stored responses.
+    """
+    log = fetch_and_store(spark, endpoints, f"{out_dir}/raw_pages", **api_options)
+    return run_customers_load(spark, log, target, run_time, out_dir)
+
+
 def run_customers_load(
     spark: SparkSession, log: DataFrame, target: DataFrame, run_time: dt.datetime, out_dir: str
 ) -> LoadResult:
@@ -151,6 +184,19 @@ def run_products_load(
     return load_table(spark, target, batch, DIM_PRODUITS, run_time, out_dir)
 
 
+def read_product_sources_jdbc(
+    spark: SparkSession, url: str, properties: dict, partitions: int
+) -> tuple[DataFrame, DataFrame]:
+    """Products and stock rows from the source database, each read in parallel ranges.
+
+    Products split on their key; stock rows on their update time, since a
+    hot product would put all its stock rows in one key range.
+    """
+    produits = read_partitioned(spark, url, "produits", "produit_id", partitions, properties)
+    stocks = read_partitioned(spark, url, "stocks", "maj_le", partitions, properties)
+    return produits, stocks
+
+
 def run_nightly_refresh(
     spark: SparkSession, base_dir: str, run_time: dt.datetime, out_dir: str
 ) -> tuple[dict[str, LoadResult], DataFrame]:

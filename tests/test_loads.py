@@ -110,3 +110,39 @@ def test_sales_load_twice_is_restart_safe(spark, small_dir, scratch_dir):
                             FACT_VENTES, T1).collect())
     rejects = spark.read.parquet(first.rejects)
     assert rejects.count() + first.submitted == lines.count()
+
+
+def test_sales_load_from_csv_files(spark, scratch_dir, small_dir):
+    import csv
+
+    from nightload.operators import sales_cleaning as sc
+
+    table = spark.read.parquet(f"{small_dir}/ventes_csv.parquet")
+    src = os.path.join(scratch_dir, "drop")
+    os.makedirs(src)
+    by_file = {}
+    for r in table.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r["file_name"], []).append(["" if r[c] is None else r[c] for c in sc.CELL_COLUMNS])
+    for name, rows in by_file.items():
+        with open(f"{src}/{name}", "w", newline="", encoding="utf-8") as f:
+            w = csv.writer(f)
+            w.writerow(sc.CELL_COLUMNS)
+            w.writerows(rows)
+    target = spark.read.parquet(f"{small_dir}/fact_ventes.parquet")
+    from_csv = loads.run_sales_load_from_csv(spark, src, target, T1, f"{scratch_dir}/csv")
+    from_table = loads.run_sales_load(spark, table, target, T1, f"{scratch_dir}/table")
+    assert from_csv.submitted == from_table.submitted
+    assert sorted(spark.read.parquet(from_csv.table).collect()) == sorted(
+        spark.read.parquet(from_table.table).collect())
+
+
+def test_customers_load_from_the_live_api(spark, scratch_dir):
+    target = _clients(spark, [{"client_id": 10, "nom": "old"}, {"client_id": 99, "nom": "kept"}],
+                      dt.datetime(2025, 1, 1))
+    r = loads.run_customers_load_live(
+        spark, ["fake://shard-a"], target, T1, scratch_dir,
+        transport="tests.fake_api:transport", pauseSeconds=0, defaultRetryAfter=0)
+    out = {x["client_id"]: x for x in spark.read.parquet(r.table).collect()}
+    assert r.submitted == 4 and sorted(out) == [10, 11, 20, 21, 99]
+    assert out[10]["nom"] == "Client 1-0" and out[99]["nom"] == "kept"
+    assert spark.read.parquet(f"{scratch_dir}/raw_pages").count() == 4
