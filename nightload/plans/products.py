@@ -167,6 +167,15 @@ def depot_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+DEPOT_NAME_VARIANTS_SQL = """
+WITH names AS (SELECT entrepot, count(*) AS rows FROM stocks WHERE entrepot IS NOT NULL GROUP BY entrepot),
+canon AS (SELECT lower(regexp_replace(nfc_normalize(entrepot), '^\\s+|\\s+$', '', 'g')) AS canonical,
+                 entrepot, rows FROM names)
+SELECT canonical, list_sort(list(entrepot)) AS variants, CAST(sum(rows) AS BIGINT) AS rows
+FROM canon GROUP BY canonical HAVING count(*) >= 2
+"""
+
+
 def stock_by_depot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units, rows, stocked products and negative rows per exact depot name."""
     stocks = read_table(spark, base_dir, "stocks")

@@ -146,3 +146,15 @@ def test_customers_load_from_the_live_api(spark, scratch_dir):
     assert r.submitted == 4 and sorted(out) == [10, 11, 20, 21, 99]
     assert out[10]["nom"] == "Client 1-0" and out[99]["nom"] == "kept"
     assert spark.read.parquet(f"{scratch_dir}/raw_pages").count() == 4
+
+
+def test_reapplying_a_batch_at_the_same_time_changes_nothing(spark, small_dir):
+    target = spark.read.parquet(f"{small_dir}/fact_ventes.parquet")
+    lines = spark.read.parquet(f"{small_dir}/ventes_csv.parquet")
+    from nightload.operators import sales_cleaning as sc
+
+    batch = sc.clean_sales_wide(sc.sales_extract(lines)).checkpoint()
+    once = upsert.upsert(target, batch, FACT_VENTES, T1).checkpoint()
+    twice = upsert.upsert(once, batch, FACT_VENTES, T1)
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert once.count() == target.select("vente_id").union(batch.select("vente_id")).distinct().count()

@@ -84,10 +84,8 @@ def test_product_without_stock_and_orphan_stock(spark):
     assert len(rows) == 3
 
 
-def test_rounding_once_after_the_sum(spark):
-    # 3 rows of 1 unit at 0.335 would round to 0.34 each (1.02) if rounded per row;
-    # prices have two decimals here, so check the exact product instead.
-    out = _rollup(spark, [_product(1, "0.35")], [(1, "A", 1), (1, "B", 2)])
+def test_value_is_units_times_list_price_exactly(spark):
+    out = _rollup(spark, [_product(1, "0.35")], [(1, "A", 1), (1, "B", 2), (1, "C", None)])
     assert out[1]["valeur_stock"] == Decimal("1.05")
 
 
@@ -102,6 +100,7 @@ def test_rounding_once_after_the_sum(spark):
         "product_depot_lists",
         "product_stock_rollup",
         "stock_orphan_rows",
+        "depot_name_variants",
         "stock_by_depot",
         "negative_net_stock",
         "stock_value_by_category",
