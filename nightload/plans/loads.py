@@ -19,6 +19,7 @@ session's shared work area.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -200,7 +201,10 @@ def read_product_sources_jdbc(
 def run_nightly_refresh(
     spark: SparkSession, base_dir: str, run_time: dt.datetime, out_dir: str
 ) -> tuple[dict[str, LoadResult], DataFrame]:
-    """Sales, then customers and products, then the quality report on the new tables.
+    """Sales, then customers and products together, then the quality report.
+
+    The customer and product loads are independent and run as concurrent
+    Spark jobs from two threads.
 
     A failing load raises before the report; a failing check raises
     :class:`~nightload.operators.quality.QualityCheckError` after all
@@ -210,16 +214,28 @@ def run_nightly_refresh(
         "fact_ventes": run_sales_load(
             spark, read_table(spark, base_dir, "ventes_csv"),
             read_table(spark, base_dir, "fact_ventes"), run_time, out_dir,
-        ),
-        "dim_clients": run_customers_load(
-            spark, read_table(spark, base_dir, "clients_api_log"),
-            read_table(spark, base_dir, "dim_clients"), run_time, out_dir,
-        ),
-        "dim_produits": run_products_load(
-            spark, read_table(spark, base_dir, "produits"), read_table(spark, base_dir, "stocks"),
-            read_table(spark, base_dir, "dim_produits"), run_time, out_dir,
-        ),
+        )
     }
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending = {
+            "dim_clients": pool.submit(
+                run_customers_load, spark, read_table(spark, base_dir, "clients_api_log"),
+                read_table(spark, base_dir, "dim_clients"), run_time, out_dir,
+            ),
+            "dim_produits": pool.submit(
+                run_products_load, spark, read_table(spark, base_dir, "produits"),
+                read_table(spark, base_dir, "stocks"), read_table(spark, base_dir, "dim_produits"),
+                run_time, out_dir,
+            ),
+        }
+        errors = []
+        for name, future in pending.items():
+            try:
+                results[name] = future.result()
+            except Exception as err:
+                errors.append(err)
+    if errors:
+        raise errors[0]
     tables = {name: spark.read.parquet(r.table) for name, r in results.items()}
     report = quality.quality_report(tables)
     quality.enforce(report)

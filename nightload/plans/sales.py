@@ -326,7 +326,7 @@ def late_sales_by_file(
 ) -> DataFrame:
     """Per daily file, cleaned sales dated more than ``late_after_days`` before the file."""
     clean = sc.clean_sales_wide(extract(spark, base_dir))
-    file_date = F.to_date(F.regexp_extract("file_name", r"ventes_([0-9]{8})_", 1), "yyyyMMdd")
+    file_date = F.try_to_date(F.regexp_extract("file_name", r"ventes_([0-9]{8})_", 1), "yyyyMMdd")
     lag = F.datediff(F.col("file_date"), F.col("date_vente"))
     return (
         clean.withColumn("file_date", file_date)

@@ -86,7 +86,14 @@ def page_check(log: DataFrame, pages: DataFrame, budget: int = ATTEMPT_BUDGET) -
     expected = (
         endpoints.join(n_pages, "endpoint", "left")
         .select("endpoint", F.coalesce(F.col("n_pages"), F.lit(1)).alias("n_pages"))
-        .select("endpoint", F.explode(F.sequence(F.lit(1), F.col("n_pages"))).alias("page"))
+        .select(
+            "endpoint",
+            F.explode(
+                F.when(F.col("n_pages") >= 1, F.sequence(F.lit(1), F.col("n_pages"))).otherwise(
+                    F.array().cast("array<int>")
+                )
+            ).alias("page"),
+        )
     )
     joined = expected.join(pages, ["endpoint", "page"], "left")
     valid = (
@@ -99,7 +106,9 @@ def page_check(log: DataFrame, pages: DataFrame, budget: int = ATTEMPT_BUDGET) -
         F.col("page").cast("int").alias("page"),
         "ok_attempt",
         valid.alias("valid"),
-        F.when(valid, F.coalesce(F.size("items"), F.lit(0))).cast("int").alias("items"),
+        F.when(valid, F.when(F.col("items").isNull(), 0).otherwise(F.size("items")))
+        .cast("int")
+        .alias("items"),
         F.col("items").alias("item_list"),
     )
 

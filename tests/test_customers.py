@@ -119,3 +119,17 @@ def test_matches_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
     df = getattr(customers, name)(spark, base)
     assert_same_rows(df, getattr(customers, name.upper() + "_SQL"), base)
+
+
+def test_zero_total_pages_expects_no_page(spark):
+    check, recs = _records(spark, [(1, 1, 200, None, {"items": [_item(1)], "page": 1, "total_pages": 0})])
+    assert check.count() == 0 and recs.count() == 0
+
+
+def test_page_without_items_counts_zero_items_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        check, _ = _records(spark, [(1, 1, 200, None, {"page": 1})])
+        assert [(r["valid"], r["items"]) for r in check.collect()] == [(True, 0)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
