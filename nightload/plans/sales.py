@@ -341,7 +341,7 @@ def late_sales_by_file(
 
 LATE_SALES_BY_FILE_SQL = f"""
 WITH c AS ({q.CLEAN_SALES_WIDE}),
-d AS (SELECT *, CAST(strptime(regexp_extract(file_name, 'ventes_([0-9]{{8}})_', 1), '%Y%m%d') AS DATE)
+d AS (SELECT *, CAST(try_strptime(regexp_extract(file_name, 'ventes_([0-9]{{8}})_', 1), '%Y%m%d') AS DATE)
                 AS file_date FROM c)
 SELECT file_name, file_date, count(*) AS sales,
        count(*) FILTER (WHERE file_date - date_vente > {LATE_AFTER_DAYS}) AS late,
