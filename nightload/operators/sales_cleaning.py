@@ -225,20 +225,26 @@ def cleaning_counts(extract: DataFrame) -> DataFrame:
 def line_reasons(extract: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """Every line with its reason (``judged`` first lines may be given, e.g. staged).
 
-    Later copies are found by joining lines to the first lines on
-    (sale id, file, line): the join key spreads a hot sale id over many
-    partitions.
+    Lines without a usable sale id take their key reason directly.  The
+    other lines are joined to the first lines on (sale id, file, line) to
+    find later copies: that key spreads a hot sale id over many partitions,
+    and no NULL key enters the join.
     """
     judged = (judged if judged is not None else judged_first_lines(extract)).select(
         "vente_key", *ORDER, F.col("reason").alias("_verdict")
     )
-    keyed = extract.withColumn("_key_reason", key_reason(F.col("vente_id"))).withColumn(
-        "vente_key",
-        F.when(F.col("_key_reason").isNull(), integer_part(F.col("vente_id"))),
+    tagged = extract.withColumn("_key_reason", key_reason(F.col("vente_id")))
+    keyless = tagged.where(F.col("_key_reason").isNotNull()).select(
+        "*", F.lit(None).cast("bigint").alias("vente_key"), F.col("_key_reason").alias("reason")
     )
-    joined = keyed.join(judged, ["vente_key", *ORDER], "left")
-    reason = F.coalesce(F.col("_key_reason"), F.col("_verdict"), F.lit("duplicate"))
-    return joined.withColumn("reason", reason).drop("_key_reason", "_verdict")
+    keyed = (
+        tagged.where(F.col("_key_reason").isNull())
+        .withColumn("vente_key", integer_part(F.col("vente_id")))
+        .join(judged, ["vente_key", *ORDER], "left")
+        .withColumn("reason", F.coalesce(F.col("_verdict"), F.lit("duplicate")))
+        .drop("_verdict")
+    )
+    return keyless.unionByName(keyed).drop("_key_reason")
 
 
 def sales_rejects(extract: DataFrame, judged: DataFrame | None = None) -> DataFrame:
