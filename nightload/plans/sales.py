@@ -15,7 +15,6 @@ from nightload.functions.numbers import integer_part, is_numeric, is_whole, pars
 from nightload.functions.text import first_chars
 from nightload.functions.tokens import is_token
 from nightload.operators import sales_cleaning as sc
-from nightload.operators.sizing import broadcast_if_small
 from nightload.plans import sql_rules as q
 from nightload.sources.tables import read_table
 
@@ -433,24 +432,25 @@ FROM ({q.CLEAN_SALES_WIDE}) w
 def price_vs_catalog_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prices charged in cleaned sales against each product's list price.
 
-    The list prices are broadcast when their row count proves them small,
-    so the sales are valued map-side and only the per-product partial
-    aggregates are shuffled.
+    Sales are first counted per (product, charged price), a partial
+    aggregation that collapses a hot product to its distinct prices; only
+    those counts meet the list prices.
     """
     clean = sc.clean_sales(extract(spark, base_dir))
+    per_price = clean.groupBy("produit_id", "prix_unitaire").agg(F.count(F.lit(1)).alias("_n"))
     listed = read_table(spark, base_dir, "produits").where(
         F.col("prix_catalogue").isNotNull() & (F.col("prix_catalogue") != 0)
     ).select("produit_id", "prix_catalogue")
-    joined = clean.join(broadcast_if_small(listed), "produit_id", "inner")
-    price, listed_price = F.col("prix_unitaire"), F.col("prix_catalogue")
+    joined = per_price.join(listed, "produit_id", "inner")
+    price, listed_price, n = F.col("prix_unitaire"), F.col("prix_catalogue"), F.col("_n")
     ratio = price.cast("double") / listed_price.cast("double")
     off = F.abs(price - listed_price) > listed_price * F.lit(0.2).cast("decimal(2,1)")
     return joined.groupBy("produit_id", "prix_catalogue").agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum(n).cast("bigint").alias("lines"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
-        F.avg(ratio).alias("avg_ratio"),
-        F.count_if(off).alias("off_list"),
+        (F.sum(ratio * n) / F.sum(n)).alias("avg_ratio"),
+        F.coalesce(F.sum(F.when(off, n)), F.lit(0)).cast("bigint").alias("off_list"),
     )
 
 
