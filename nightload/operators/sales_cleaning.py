@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from nightload.functions.dates import parse_mixed_date
 from nightload.functions.numbers import integer_part, is_numeric, is_whole, parse_decimal, strip_ws
 from nightload.functions.text import first_chars
-from nightload.functions.tokens import null_if_token
+from nightload.functions.tokens import NULL_TOKENS, null_if_token
 from nightload.operators.dedup import keep_first
 from nightload.schema import FACT_VENTES
 
@@ -56,15 +56,15 @@ REASONS = [
 CHANNEL_LENGTH = 50
 
 
-def sales_extract(raw: DataFrame) -> DataFrame:
-    """Raw CSV lines with missing-value tokens turned into NULL.
+def sales_extract(raw: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Raw CSV lines with missing-value ``tokens`` turned into NULL.
 
     A CSV column absent from the input becomes a NULL column, so rules on
     optional columns simply never fire.
     """
     present = set(raw.columns)
     cells = [
-        (null_if_token(F.col(c)) if c in present else F.lit(None).cast("string")).alias(c)
+        (null_if_token(F.col(c), tokens) if c in present else F.lit(None).cast("string")).alias(c)
         for c in CELL_COLUMNS
     ]
     return raw.select(*ORDER, *cells)

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightload.operators.sizing import KEY_BROADCAST_ROWS, broadcast_if_small
@@ -29,6 +29,16 @@ class DuplicateKeyError(ValueError):
     """A batch holds a key more than once."""
 
 
+def latest_per_key(batch: DataFrame, key: str, order: str) -> DataFrame:
+    """The last row of each key in ``order`` (a batch applied row by row keeps the last).
+
+    Planned as a partial ``WindowGroupLimit``, so a repeated key is reduced
+    before the shuffle.
+    """
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
 def run_timestamp(run_time: dt.datetime):
     return F.lit(run_time).cast("timestamp_ntz")
 

@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from nightload.operators import constraints, quality, upsert
@@ -101,18 +102,44 @@ def load_table(
 # --- the three jobs, on DataFrames ------------------------------------------
 
 
+class MalformedInputError(ValueError):
+    """Strict mode: the input holds values the cleaning would only quarantine."""
+
+
+STRICT_REASONS = ("bad_key", "bad_quantity", "bad_reference")
+
+
 def run_sales_load(
-    spark: SparkSession, raw_lines: DataFrame, target: DataFrame, run_time: dt.datetime, out_dir: str
+    spark: SparkSession,
+    raw_lines: DataFrame,
+    target: DataFrame,
+    run_time: dt.datetime,
+    out_dir: str,
+    strict: bool = False,
 ) -> LoadResult:
     """Raw sales lines -> cleaned batch -> upserted fact table at ``out_dir``.
 
     The first lines and their verdicts are staged once; the batch and the
-    quarantine of rejected lines both read that staged copy.
+    quarantine of rejected lines both read that staged copy.  With
+    ``strict`` a malformed sale id, quantity or product/customer id fails
+    the load instead of being quarantined.
     """
     lines = sc.sales_extract(raw_lines)
     judged_path = f"{out_dir}/_staging/judged_sales"
     sc.judged_first_lines(lines).write.mode("overwrite").parquet(judged_path)
     judged = spark.read.parquet(judged_path)
+    if strict:
+        bad = (
+            sc.sales_rejects(lines, judged)
+            .where(F.col("reason").isin(list(STRICT_REASONS)))
+            .select("file_name", "line_no", "reason")
+            .limit(20)
+            .collect()
+        )
+        if bad:
+            raise MalformedInputError(
+                "; ".join(f"{r['file_name']} line {r['line_no']}: {r['reason']}" for r in bad)
+            )
     return load_table(
         spark,
         target,

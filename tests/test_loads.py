@@ -158,3 +158,23 @@ def test_reapplying_a_batch_at_the_same_time_changes_nothing(spark, small_dir):
     twice = upsert.upsert(once, batch, FACT_VENTES, T1)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.count() == target.select("vente_id").union(batch.select("vente_id")).distinct().count()
+
+
+def test_latest_row_per_key_wins_when_an_order_is_given(spark):
+    batch = spark.createDataFrame([(1, "a", 1), (1, "b", 3), (1, "c", 2), (2, "d", 1)],
+                                  "client_id bigint, nom string, seq int")
+    out = {r["client_id"]: r["nom"] for r in upsert.latest_per_key(batch, "client_id", "seq").collect()}
+    assert out == {1: "b", 2: "d"}
+
+
+def test_strict_sales_load_raises_on_malformed_values(spark, scratch_dir):
+    # made-up sales lines: the second has a fractional quantity
+    lines = spark.createDataFrame(
+        [("ventes_20250101_00.csv", 1, "1", "2025-01-01", "1", "1", "2", "1.00", "store"),
+         ("ventes_20250101_00.csv", 2, "2", "2025-01-01", "1", "1", "2.5", "1.00", "store")],
+        "file_name string, line_no bigint, vente_id string, date_vente string, produit_id string, "
+        "client_id string, quantite string, prix_unitaire string, canal string")
+    target = loads.read_or_empty(spark, f"{scratch_dir}/absent", FACT_VENTES)
+    with pytest.raises(loads.MalformedInputError, match="line 2: bad_quantity"):
+        loads.run_sales_load(spark, lines, target, T1, f"{scratch_dir}/strict", strict=True)
+    assert loads.run_sales_load(spark, lines, target, T1, f"{scratch_dir}/lenient").submitted == 1
