@@ -45,6 +45,16 @@ SALES_RERUN_TIME = dt.datetime(2026, 1, 1, 2, 10, 0)
 CUSTOMERS_RUN_TIME = dt.datetime(2026, 1, 1, 2, 30, 0)
 PRODUCTS_RUN_TIME = dt.datetime(2026, 1, 1, 3, 0, 0)
 REFRESH_RUN_TIME = dt.datetime(2026, 1, 1, 1, 45, 0)
+PRODUCT_CHANGE_COLUMNS = [
+    "nom",
+    "categorie",
+    "prix_catalogue",
+    "fournisseur",
+    "actif",
+    "quantite_total_stock",
+    "valeur_stock",
+    "entrepots_concernes",
+]
 CLIENT_CHANGE_COLUMNS = [
     "nom",
     "email",
@@ -378,6 +388,17 @@ def dim_clients_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def dim_produits_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product already in the dimension, the columns tonight's rollup overwrites."""
+    checkpoint_dir(spark)
+    batch = rollup.product_stock_rollup(
+        read_table(spark, base_dir, "produits"), read_table(spark, base_dir, "stocks")
+    ).checkpoint()
+    return upsert.changed_columns(
+        read_table(spark, base_dir, "dim_produits"), batch, DIM_PRODUITS, PRODUCT_CHANGE_COLUMNS
+    )
+
+
 # --- The same results in SQL -------------------------------------------------
 
 
@@ -511,3 +532,33 @@ NIGHTLY_REFRESH_SQL = _report_sql(
         "dim_produits": upsert_sql(DIM_PRODUITS, PRODUCT_ROLLUP_WIDE, REFRESH_RUN_TIME),
     }
 )
+
+
+def _changes_sql(batch_sql: str, table: str, key: str, columns: list[str]) -> str:
+    return (
+        "WITH b AS ("
+        + batch_sql
+        + f"), j AS (SELECT b.{key}, list_filter(["
+        + ", ".join(f"CASE WHEN b.{c} IS DISTINCT FROM t.{c} THEN '{c}' END" for c in columns)
+        + "], lambda x: x IS NOT NULL) AS changed_columns, CAST("
+        + " + ".join(
+            f"(CASE WHEN b.{c} IS DISTINCT FROM t.{c} AND b.{c} IS NULL THEN 1 ELSE 0 END)" for c in columns
+        )
+        + f" AS INTEGER) AS erased FROM b JOIN {table} t ON t.{key} = b.{key}) "
+        + "SELECT * FROM j WHERE len(changed_columns) > 0"
+    )
+
+
+DIM_PRODUITS_CHANGES_SQL = _changes_sql(
+    PRODUCT_ROLLUP_WIDE.replace(
+        "sum(coalesce(s.quantite_dispo, 0)) AS quantite_total_stock",
+        "CAST(sum(coalesce(s.quantite_dispo, 0)) AS INTEGER) AS quantite_total_stock",
+    ).replace(
+        "round_even(sum(coalesce(s.quantite_dispo, 0) * coalesce(p.prix_catalogue, 0)), 2) AS valeur_stock",
+        "CAST(round_even(sum(coalesce(s.quantite_dispo, 0) * coalesce(p.prix_catalogue, 0)), 2) "
+        "AS DECIMAL(15,2)) AS valeur_stock",
+    ),
+    "dim_produits",
+    "produit_id",
+    PRODUCT_CHANGE_COLUMNS,
+)

@@ -254,3 +254,38 @@ SELECT CASE grouping(categorie, fournisseur) WHEN 0 THEN 'detail' WHEN 1 THEN 'c
        CAST(sum(valeur_stock) AS DECIMAL(25,2)) AS value
 FROM r GROUP BY ROLLUP (categorie, fournisseur)
 """
+
+
+STALE_AFTER_DAYS = 30
+FRESHNESS_RUN_TIME = "2026-01-01 03:00:00"
+
+
+def stock_freshness_by_depot(
+    spark: SparkSession,
+    base_dir: str,
+    run_time: str = FRESHNESS_RUN_TIME,
+    stale_after_days: int = STALE_AFTER_DAYS,
+) -> DataFrame:
+    """Per exact depot name: stock rows, oldest and newest update, rows not updated lately.
+
+    A row is stale when its last update is more than ``stale_after_days``
+    before the run time; rows without an update time count as stale.
+    """
+    stocks = read_table(spark, base_dir, "stocks")
+    t = F.lit(run_time).cast("timestamp_ntz")
+    limit = t - F.make_interval(days=F.lit(stale_after_days))
+    updated = F.col("maj_le").cast("timestamp_ntz")
+    return stocks.groupBy("entrepot").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(updated).alias("oldest_update"),
+        F.max(updated).alias("newest_update"),
+        F.count_if(updated.isNull() | (updated < limit)).alias("stale_rows"),
+    )
+
+
+STOCK_FRESHNESS_BY_DEPOT_SQL = f"""
+SELECT entrepot, count(*) AS rows, min(maj_le) AS oldest_update, max(maj_le) AS newest_update,
+       count(*) FILTER (WHERE maj_le IS NULL
+                        OR maj_le < TIMESTAMP '{FRESHNESS_RUN_TIME}' - INTERVAL {STALE_AFTER_DAYS} DAY) AS stale_rows
+FROM stocks GROUP BY entrepot
+"""

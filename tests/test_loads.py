@@ -15,7 +15,7 @@ T2 = dt.datetime(2026, 1, 2, 2, 0)
 NAMES = [
     "sales_load", "customers_load", "products_load", "sales_initial_load",
     "sales_reload_same_batch", "nightly_refresh", "constraint_violations",
-    "fact_upsert_summary", "dim_clients_changes",
+    "fact_upsert_summary", "dim_clients_changes", "dim_produits_changes",
 ]
 
 

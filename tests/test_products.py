@@ -104,6 +104,7 @@ def test_value_is_units_times_list_price_exactly(spark):
         "stock_by_depot",
         "negative_net_stock",
         "stock_value_by_category",
+        "stock_freshness_by_depot",
     ],
 )
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
