@@ -463,3 +463,54 @@ FROM ({q.CLEAN_SALES}) c JOIN produits p ON p.produit_id = c.produit_id
 WHERE p.prix_catalogue IS NOT NULL AND p.prix_catalogue <> 0
 GROUP BY c.produit_id, p.prix_catalogue
 """
+
+
+def reject_rate_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per daily file and reason, its lines and their share of the file.
+
+    Built from aggregates only: key failures per file from the lines, the
+    first lines' verdicts per file, and duplicates as a file's keyed lines
+    beyond its first lines.
+    """
+    lines = extract(spark, base_dir)
+    by_key = lines.groupBy("file_name", sc.key_reason(F.col("vente_id")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    by_verdict = sc.judged_first_lines(lines).groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    keyed = by_key.where(F.col("reason").isNull()).select("file_name", F.col("lines").alias("_keyed"))
+    firsts = by_verdict.groupBy("file_name").agg(F.sum("lines").alias("_firsts"))
+    dups = keyed.join(firsts, "file_name", "left").select(
+        "file_name",
+        F.lit("duplicate").alias("reason"),
+        (F.col("_keyed") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("lines"),
+    )
+    counts = (
+        by_key.where(F.col("reason").isNotNull())
+        .unionByName(by_verdict)
+        .unionByName(dups)
+        .where(F.col("lines") > 0)
+    )
+    totals = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_total"))
+    return counts.join(totals, "file_name").select(
+        "file_name",
+        "reason",
+        F.col("lines").cast("bigint").alias("lines"),
+        (F.col("lines") / F.col("_total")).cast("double").alias("share"),
+    )
+
+
+REJECT_RATE_BY_FILE_SQL = f"""
+WITH e AS ({q.SALES_EXTRACT}),
+j AS ({q.SALES_JUDGED}),
+r AS (SELECT e.file_name,
+             CASE WHEN e.vente_id IS NULL THEN 'missing_key'
+                  WHEN NOT {q.whole('e.vente_id')} THEN 'bad_key'
+                  WHEN j.reason IS NULL THEN 'duplicate'
+                  ELSE j.reason END AS reason
+      FROM e LEFT JOIN j ON j.file_name = e.file_name AND j.line_no = e.line_no)
+SELECT file_name, reason, count(*) AS lines,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY file_name) AS share
+FROM r GROUP BY file_name, reason
+"""

@@ -113,6 +113,7 @@ NAMES = [
     "channel_values", "raw_sales_column_profile", "sales_required_fields",
     "invalid_date_lines", "negative_quantity_lines", "late_sales_by_file",
     "sale_corrections", "unknown_key_fill", "sales_line_amounts", "price_vs_catalog_drift",
+    "reject_rate_by_file",
 ]
 
 
