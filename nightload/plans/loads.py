@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from nightload.operators import constraints, quality, upsert
+from nightload.operators.sizing import KEY_BROADCAST_ROWS
 from nightload.operators import customer_cleaning as cc
 from nightload.operators import sales_cleaning as sc
 from nightload.operators import stock_rollup as rollup
@@ -399,6 +400,39 @@ def dim_produits_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sale date, how tonight's updates of stored sales move the stored revenue.
+
+    For every sale already in the fact table and re-sent tonight, its new
+    amount counts on its new date and its stored amount is taken off its
+    stored date (a correction may move a sale to another day).  New sales
+    are not restatements and are left out.
+    """
+    checkpoint_dir(spark)
+    batch = sc.clean_sales(sc.sales_extract(read_table(spark, base_dir, "ventes_csv"))).checkpoint()
+    cols = ["date_vente", "montant_total"]
+    matched = upsert.matched_target(
+        read_table(spark, base_dir, "fact_ventes"), batch, FACT_VENTES, cols, KEY_BROADCAST_ROWS
+    )
+    pairs = batch.select("vente_id", *cols).join(matched, "vente_id", "inner")
+    zero = F.lit(0).cast("decimal(12,2)")
+    moves = pairs.select(
+        F.col("date_vente"), F.coalesce(F.col("montant_total"), zero).alias("delta"),
+        F.lit(1).alias("in_new"), F.lit(0).alias("in_old"),
+    ).unionByName(
+        pairs.select(
+            F.col("_t_date_vente").alias("date_vente"),
+            (-F.coalesce(F.col("_t_montant_total"), zero)).alias("delta"),
+            F.lit(0).alias("in_new"), F.lit(1).alias("in_old"),
+        )
+    )
+    return moves.groupBy("date_vente").agg(
+        F.sum("in_new").cast("bigint").alias("updated_sales"),
+        F.sum("in_old").cast("bigint").alias("previous_sales"),
+        F.sum("delta").cast("decimal(22,2)").alias("revenue_change"),
+    )
+
+
 # --- The same results in SQL -------------------------------------------------
 
 
@@ -562,3 +596,17 @@ DIM_PRODUITS_CHANGES_SQL = _changes_sql(
     "produit_id",
     PRODUCT_CHANGE_COLUMNS,
 )
+
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH b AS ({q.CLEAN_SALES}),
+p AS (SELECT b.date_vente AS new_date, coalesce(b.montant_total, 0) AS new_amount,
+             t.date_vente AS old_date, coalesce(t.montant_total, 0) AS old_amount
+      FROM b JOIN fact_ventes t ON t.vente_id = b.vente_id),
+m AS (SELECT new_date AS date_vente, new_amount AS delta, 1 AS in_new, 0 AS in_old FROM p
+      UNION ALL
+      SELECT old_date, -old_amount, 0, 1 FROM p)
+SELECT date_vente, CAST(sum(in_new) AS BIGINT) AS updated_sales, CAST(sum(in_old) AS BIGINT) AS previous_sales,
+       CAST(sum(delta) AS DECIMAL(22,2)) AS revenue_change
+FROM m GROUP BY date_vente
+"""

@@ -16,6 +16,7 @@ NAMES = [
     "sales_load", "customers_load", "products_load", "sales_initial_load",
     "sales_reload_same_batch", "nightly_refresh", "constraint_violations",
     "fact_upsert_summary", "dim_clients_changes", "dim_produits_changes",
+    "revenue_restatements",
 ]
 
 

@@ -10,6 +10,7 @@ NAMES = [
     "daily_revenue_by_channel", "monthly_revenue_by_category", "revenue_by_country",
     "top_products_by_revenue", "customer_signup_cohorts", "shared_customer_emails",
     "orphan_fact_keys", "audit_time_check", "warehouse_quality_report",
+    "customer_contact_completeness",
 ]
 
 
