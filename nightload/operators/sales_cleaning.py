@@ -99,9 +99,6 @@ def first_lines(extract: DataFrame, copies: bool = False) -> DataFrame:
     )
 
 
-PARSED = ["_date", "_qty_whole", "_qty", "_price", "_pid", "_cid", "_pid_bad", "_cid_bad"]
-
-
 def parsed_cells(df: DataFrame) -> DataFrame:
     """Each rule cell parsed once into helper columns shared by the rules and outputs."""
     stripped = df.select(
