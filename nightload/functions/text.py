@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,21 +24,17 @@ def canonical_email(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
-def _canonical(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return unicodedata.normalize("NFC", s).strip().lower()
-
-
-@pandas_udf(T.StringType())
-def _canonical_name_udf(names: pd.Series) -> pd.Series:
-    return names.map(_canonical)
-
-
 def canonical_name(c: Column) -> Column:
     """NFC normalization, then surrounding whitespace removed, then lower case.
 
     Spark has no Unicode normalization function, so this is an Arrow-batched
-    pandas UDF.  Callers apply it to distinct values only.
+    pandas UDF.  It is built here, inside the call, so that it is shipped to
+    the executors by value.  Callers apply it to distinct values only.
     """
-    return _canonical_name_udf(c)
+
+    def canonical(names: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return names.map(lambda s: None if s is None else ud.normalize("NFC", s).strip().lower())
+
+    return pandas_udf(canonical, T.StringType())(c)
