@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightload.operators.upsert import run_timestamp
+
 # Required columns checked for NULLs after every load, per table.
 NO_NULL_COLUMNS = {
     "fact_ventes": ["date_vente", "quantite", "prix_unitaire", "canal"],
@@ -86,7 +88,7 @@ def enforce(report: DataFrame) -> list:
 
 def audit_time_report(tables: dict[str, DataFrame], run_time: dt.datetime) -> DataFrame:
     """Four audit-time checks per table: both times present, ordered, not in the future."""
-    t = F.lit(run_time).cast("timestamp_ntz")
+    t = run_timestamp(run_time)
     out = None
     for name, df in tables.items():
         first, last = F.col("date_chargement"), F.col("date_modification")

@@ -39,8 +39,10 @@ def latest_per_key(batch: DataFrame, key: str, order: str) -> DataFrame:
     return batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def run_timestamp(run_time: dt.datetime):
-    return F.lit(run_time).cast("timestamp_ntz")
+def run_timestamp(run_time: dt.datetime | str):
+    """A wall-clock timestamp literal, independent of the session and Python time zones."""
+    text = run_time if isinstance(run_time, str) else run_time.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def require_unique_keys(batch: DataFrame, key: str) -> None:

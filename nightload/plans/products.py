@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightload.functions.text import canonical_name
 from nightload.operators import stock_rollup as rollup
+from nightload.operators.upsert import run_timestamp
 from nightload.sources.tables import read_table
 
 
@@ -272,7 +273,7 @@ def stock_freshness_by_depot(
     before the run time; rows without an update time count as stale.
     """
     stocks = read_table(spark, base_dir, "stocks")
-    t = F.lit(run_time).cast("timestamp_ntz")
+    t = run_timestamp(run_time)
     limit = t - F.make_interval(days=F.lit(stale_after_days))
     updated = F.col("maj_le").cast("timestamp_ntz")
     return stocks.groupBy("entrepot").agg(

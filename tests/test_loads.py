@@ -179,3 +179,12 @@ def test_strict_sales_load_raises_on_malformed_values(spark, scratch_dir):
     with pytest.raises(loads.MalformedInputError, match="line 2: bad_quantity"):
         loads.run_sales_load(spark, lines, target, T1, f"{scratch_dir}/strict", strict=True)
     assert loads.run_sales_load(spark, lines, target, T1, f"{scratch_dir}/lenient").submitted == 1
+
+
+def test_run_time_is_kept_as_wall_clock_in_any_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = spark.range(1).select(upsert.run_timestamp(T1).alias("t")).first()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == T1
