@@ -59,15 +59,23 @@ CHANNEL_LENGTH = 50
 def sales_extract(raw: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Raw CSV lines with missing-value ``tokens`` turned into NULL.
 
-    A CSV column absent from the input becomes a NULL column, so rules on
-    optional columns simply never fire.
+    Only the CSV columns present in the input are kept: a rule whose column
+    is absent is skipped (the plan is built from ``df.columns``), and the
+    column's output is NULL.
     """
-    present = set(raw.columns)
-    cells = [
-        (null_if_token(F.col(c), tokens) if c in present else F.lit(None).cast("string")).alias(c)
-        for c in CELL_COLUMNS
-    ]
-    return raw.select(*ORDER, *cells)
+    present = [c for c in CELL_COLUMNS if c in raw.columns]
+    return raw.select(*ORDER, *[null_if_token(F.col(c), tokens).alias(c) for c in present])
+
+
+def cell(df: DataFrame, name: str) -> Column:
+    """A raw cell, or a NULL text column when the input lacks it."""
+    return F.col(name) if name in df.columns else F.lit(None).cast("string")
+
+
+def with_cells(df: DataFrame, names: list[str]) -> DataFrame:
+    """``df`` with every column of ``names`` present (NULL where absent)."""
+    missing = [c for c in names if c not in df.columns]
+    return df.select("*", *[F.lit(None).cast("string").alias(c) for c in missing])
 
 
 def key_reason(vente_id: Column) -> Column:
@@ -81,7 +89,7 @@ def keyed_lines(extract: DataFrame) -> DataFrame:
     """Lines with a whole-number sale id, with that id as ``vente_key``."""
     vid = F.col("_vid")
     return (
-        extract.withColumn("_vid", strip_ws(F.col("vente_id")))
+        extract.withColumn("_vid", strip_ws(cell(extract, "vente_id")))
         .where(is_whole(vid, True))
         .withColumn("vente_key", F.substring_index(vid, ".", 1).try_cast("bigint"))
         .drop("_vid")
@@ -90,11 +98,12 @@ def keyed_lines(extract: DataFrame) -> DataFrame:
 
 def first_lines(extract: DataFrame, copies: bool = False) -> DataFrame:
     """The first line of every sale id, with its ``copies`` count when asked."""
+    keyed = keyed_lines(extract)
     return keep_first(
-        keyed_lines(extract),
+        keyed,
         key="vente_key",
         order=ORDER,
-        columns=["vente_id", *RULE_COLUMNS],
+        columns=[c for c in ["vente_id", *RULE_COLUMNS] if c in keyed.columns],
         copies="copies" if copies else None,
     )
 
@@ -103,14 +112,14 @@ def parsed_cells(df: DataFrame) -> DataFrame:
     """Each rule cell parsed once into helper columns shared by the rules and outputs."""
     stripped = df.select(
         "*",
-        strip_ws(F.col("quantite")).alias("_q"),
-        strip_ws(F.col("prix_unitaire")).alias("_p"),
-        strip_ws(F.col("produit_id")).alias("_pi"),
-        strip_ws(F.col("client_id")).alias("_ci"),
+        strip_ws(cell(df, "quantite")).alias("_q"),
+        strip_ws(cell(df, "prix_unitaire")).alias("_p"),
+        strip_ws(cell(df, "produit_id")).alias("_pi"),
+        strip_ws(cell(df, "client_id")).alias("_ci"),
     )
     return stripped.select(
         *df.columns,
-        parse_mixed_date(F.col("date_vente")).alias("_date"),
+        parse_mixed_date(cell(df, "date_vente")).alias("_date"),
         is_whole(F.col("_q"), True).alias("_qty_whole"),
         integer_part(F.col("_q"), True).alias("_qty"),
         parse_decimal(F.col("_p"), stripped=True).alias("_price"),
@@ -121,24 +130,36 @@ def parsed_cells(df: DataFrame) -> DataFrame:
     )
 
 
-def validation_reason() -> Column:
-    """The first rule after deduplication that a line fails, else 'kept'."""
+def validation_reason(present: set[str] | None = None) -> Column:
+    """The first rule after deduplication that a line fails, else 'kept'.
+
+    A rule is skipped when its column is not in ``present`` (all are by default).
+    """
+    present = set(RULE_COLUMNS) if present is None else present
     quantity_ok = F.coalesce(F.col("_qty_whole"), F.lit(False)) & ~F.coalesce(
         F.col("_qty") < 0, F.lit(False)
     )
-    return (
-        F.when(F.col("_date").isNull(), "bad_date")
-        .when(~quantity_ok, "bad_quantity")
-        .when(F.col("_price").isNull(), "bad_price")
-        .when(F.col("canal").isNull(), "missing_channel")
-        .when(F.col("_pid_bad") | F.col("_cid_bad"), "bad_reference")
-        .otherwise("kept")
-    )
+    rules = [
+        ("date_vente", F.col("_date").isNull(), "bad_date"),
+        ("quantite", ~quantity_ok, "bad_quantity"),
+        ("prix_unitaire", F.col("_price").isNull(), "bad_price"),
+        ("canal", F.col("canal").isNull() if "canal" in present else F.lit(False), "missing_channel"),
+    ]
+    reason = None
+    for column, failed, name in rules:
+        if column in present:
+            reason = F.when(failed, name) if reason is None else reason.when(failed, name)
+    refs = [F.col(f"_{k}_bad") for k, c in (("pid", "produit_id"), ("cid", "client_id")) if c in present]
+    if refs:
+        bad_ref = refs[0] if len(refs) == 1 else refs[0] | refs[1]
+        reason = F.when(bad_ref, "bad_reference") if reason is None else reason.when(bad_ref, "bad_reference")
+    return F.lit("kept") if reason is None else reason.otherwise("kept")
 
 
 def judge(firsts: DataFrame) -> DataFrame:
     """First lines with the reason each one is kept or rejected (and parsed cells)."""
-    return parsed_cells(firsts).withColumn("reason", validation_reason())
+    present = {c for c in RULE_COLUMNS if c in firsts.columns}
+    return parsed_cells(firsts).withColumn("reason", validation_reason(present))
 
 
 def judged_first_lines(extract: DataFrame, copies: bool = False) -> DataFrame:
@@ -161,15 +182,20 @@ def kept_wide(judged: DataFrame) -> DataFrame:
     kept = judged.where(F.col("reason") == "kept")
     price = F.col("_price")
     quantity = F.col("_qty")
+    def unknown_as_minus_one(parsed: str, raw: str) -> Column:
+        if raw not in judged.columns:
+            return F.lit(None).cast("bigint")
+        return F.coalesce(F.col(parsed), F.lit(-1))
+
     return kept.select(
         F.col("vente_key").alias("vente_id"),
         F.col("_date").alias("date_vente"),
-        F.coalesce(F.col("_pid"), F.lit(-1)).alias("produit_id"),
-        F.coalesce(F.col("_cid"), F.lit(-1)).alias("client_id"),
+        unknown_as_minus_one("_pid", "produit_id").alias("produit_id"),
+        unknown_as_minus_one("_cid", "client_id").alias("client_id"),
         quantity.alias("quantite"),
         price.alias("raw_price"),
         F.bround(price, 2).alias("prix_unitaire"),
-        first_chars(F.col("canal"), CHANNEL_LENGTH).alias("canal"),
+        first_chars(cell(judged, "canal"), CHANNEL_LENGTH).alias("canal"),
         F.bround(quantity.try_cast("int") * price, 2).alias("montant_total"),
         "file_name",
         "line_no",
@@ -199,7 +225,7 @@ def cleaning_counts(extract: DataFrame) -> DataFrame:
     beyond the first of each sale id.
     """
     spark = extract.sparkSession
-    by_key = extract.groupBy(key_reason(F.col("vente_id")).alias("reason")).agg(
+    by_key = extract.groupBy(key_reason(cell(extract, "vente_id")).alias("reason")).agg(
         F.count(F.lit(1)).alias("lines")
     )
     by_verdict = judged_first_lines(extract).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
@@ -230,7 +256,9 @@ def line_reasons(extract: DataFrame, judged: DataFrame | None = None) -> DataFra
     judged = (judged if judged is not None else judged_first_lines(extract)).select(
         "vente_key", *ORDER, F.col("reason").alias("_verdict")
     )
-    tagged = extract.withColumn("_key_reason", key_reason(F.col("vente_id")))
+    tagged = with_cells(extract, ["vente_id", *RULE_COLUMNS]).withColumn(
+        "_key_reason", key_reason(F.col("vente_id"))
+    )
     keyless = tagged.where(F.col("_key_reason").isNotNull()).select(
         "*", F.lit(None).cast("bigint").alias("vente_key"), F.col("_key_reason").alias("reason")
     )

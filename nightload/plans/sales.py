@@ -85,7 +85,7 @@ WHERE coalesce(j.reason, '') <> 'kept'
 
 def sales_dedup_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first line of each sale id in file and line order, whatever its content."""
-    firsts = sc.first_lines(extract(spark, base_dir), copies=True)
+    firsts = sc.with_cells(sc.first_lines(extract(spark, base_dir), copies=True), sc.RULE_COLUMNS)
     return firsts.select(
         F.col("vente_key").alias("vente_id"),
         "file_name",

@@ -123,3 +123,20 @@ def test_matches_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
     df = getattr(sales, name)(spark, base)
     assert_same_rows(df, getattr(sales, name.upper() + "_SQL"), base)
+
+
+def test_rules_of_absent_columns_are_skipped(spark):
+    lines = sc.sales_extract(spark.createDataFrame(
+        [("ventes_20250101_00.csv", 1, "1", "2"), ("ventes_20250101_00.csv", 2, "1", "5")],
+        "file_name string, line_no bigint, vente_id string, quantite string"))
+    rows = sc.clean_sales(lines).collect()
+    assert [(r["vente_id"], r["quantite"], r["date_vente"], r["produit_id"]) for r in rows] == [(1, 2, None, None)]
+    assert dict(sc.cleaning_counts(lines).collect())["kept"] == 1
+    assert [r["reason"] for r in sc.sales_rejects(lines).collect()] == ["duplicate"]
+
+
+def test_missing_channel_column_is_not_a_missing_channel(spark):
+    full = _lines(spark, [{"canal": "store"}])
+    no_channel = sc.sales_extract(full.drop("canal").drop("commentaire"))
+    rows = sc.clean_sales(no_channel).collect()
+    assert len(rows) == 1 and rows[0]["canal"] is None and rows[0]["montant_total"] is not None
