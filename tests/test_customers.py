@@ -133,3 +133,10 @@ def test_page_without_items_counts_zero_items_without_ansi(spark):
         assert [(r["valid"], r["items"]) for r in check.collect()] == [(True, 0)]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_empty_log_gives_no_records(spark):
+    log = spark.createDataFrame([], LOG_SCHEMA)
+    check = api.page_check(log, api.parsed_pages(log, checkpoint=False))
+    api.require_successful_pages(check)
+    assert cc.clean_customers(api.records(check)).count() == 0

@@ -131,3 +131,11 @@ def test_depot_name_variants(spark, odd_dir):
     got = {r["canonical"]: (list(r["variants"]), r["rows"]) for r in rows}
     assert got == want
     assert want
+
+
+def test_empty_sources_give_an_empty_typed_rollup(spark):
+    p = spark.createDataFrame([], PRODUCT_SCHEMA)
+    s = spark.createDataFrame([], STOCK_SCHEMA)
+    out = rollup.product_stock_rollup(p, s)
+    assert out.count() == 0
+    assert dict(out.dtypes)["valeur_stock"] == "decimal(15,2)"
