@@ -34,6 +34,7 @@ def test_matches_sql(spark, request, name, which):
 
 
 def _clients(spark, rows, audit=None):
+    # made-up customer rows for the test
     cols = DIM_CLIENTS.business_columns
     data = []
     for r in rows:

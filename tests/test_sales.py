@@ -13,6 +13,7 @@ LINE_SCHEMA = (
 
 
 def _lines(spark, rows):
+    # made-up sales lines for the test; each row overrides some cells of a valid line
     full = []
     for i, r in enumerate(rows):
         base = {"file_name": "ventes_20250101_00.csv", "line_no": i + 1, "vente_id": str(i + 1),
