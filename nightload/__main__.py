@@ -12,6 +12,7 @@ when a load or a check fails.
 from __future__ import annotations
 
 import argparse
+import inspect
 import datetime as dt
 import sys
 
@@ -22,9 +23,13 @@ REPORT_MODULES = (products, sales, customers, warehouse, loads)
 
 
 def _report(name: str):
+    """The report function ``name`` of (spark, base_dir), from the plans modules."""
     for module in REPORT_MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
+        if name.startswith("_") or not inspect.isfunction(fn):
+            continue
+        params = list(inspect.signature(fn).parameters)
+        if params[:2] == ["spark", "base_dir"]:
             return fn
     raise SystemExit(f"unknown report {name!r}")
 
