@@ -229,11 +229,10 @@ def cleaning_counts(extract: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines")
     )
     by_verdict = judged_first_lines(extract).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
-    keyed = by_key.where(F.col("reason").isNull()).select(F.col("lines").alias("_keyed"))
-    firsts = by_verdict.agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("_firsts"))
-    dups = keyed.crossJoin(firsts).select(
-        F.lit("duplicate").alias("reason"), (F.col("_keyed") - F.col("_firsts")).alias("lines")
-    )
+    # duplicates = keyed lines - first lines, summed by the final aggregate
+    dups = by_key.where(F.col("reason").isNull()).select(
+        F.lit("duplicate").alias("reason"), F.col("lines")
+    ).unionByName(by_verdict.select(F.lit("duplicate").alias("reason"), (-F.col("lines")).alias("lines")))
     counts = by_key.where(F.col("reason").isNotNull()).unionByName(by_verdict).unionByName(dups)
     return (
         _reason_frame(spark, REASONS)

@@ -110,19 +110,21 @@ def upsert_summary(
     for c in business:
         differs = differs | ~F.col(c).eqNullSafe(F.col(f"_t_{c}"))
     in_target = F.coalesce(F.col("_in_target"), F.lit(False))
-    counts = joined.agg(
-        F.count(F.lit(1)).alias("submitted"),
-        F.count_if(~in_target).alias("inserted"),
-        F.count_if(in_target).alias("updated"),
-        F.count_if(in_target & differs).alias("changed"),
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    batch_rows = joined.select(
+        one.alias("submitted"),
+        F.when(~in_target, one).otherwise(zero).alias("inserted"),
+        F.when(in_target, one).otherwise(zero).alias("updated"),
+        F.when(in_target & differs, one).otherwise(zero).alias("changed"),
+        F.when(in_target, -one).otherwise(zero).alias("untouched"),
     )
-    target_rows = target.agg(F.count(F.lit(1)).alias("_target_rows"))
-    return counts.crossJoin(target_rows).select(
-        "submitted",
-        "inserted",
-        "updated",
-        "changed",
-        (F.col("_target_rows") - F.col("updated")).alias("untouched"),
+    target_rows = target.select(
+        zero.alias("submitted"), zero.alias("inserted"), zero.alias("updated"),
+        zero.alias("changed"), one.alias("untouched"),
+    )
+    cols = ["submitted", "inserted", "updated", "changed", "untouched"]
+    return batch_rows.unionByName(target_rows).agg(
+        *[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in cols]
     )
 
 
