@@ -189,3 +189,28 @@ def test_run_time_is_kept_as_wall_clock_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == T1
+
+
+def test_upsert_matches_plain_python_on_random_tables(spark):
+    import random
+
+    rnd = random.Random(11)
+    t0 = dt.datetime(2025, 3, 1)
+    target_rows, batch_rows = {}, {}
+    for k in rnd.sample(range(200), 120):
+        target_rows[k] = {"client_id": k, "nom": f"t{k}", "email": rnd.choice([None, f"e{k}"]),
+                          "date_chargement": t0, "date_modification": t0}
+    for k in rnd.sample(range(200), 90):
+        batch_rows[k] = {"client_id": k, "nom": rnd.choice(["", f"b{k}"]), "email": rnd.choice([None, "x"])}
+    target = _clients(spark, [{c: r[c] for c in ("client_id", "nom", "email")} for r in target_rows.values()], t0)
+    batch = _clients(spark, list(batch_rows.values()))
+    got = {r["client_id"]: r for r in upsert.upsert(target, batch, DIM_CLIENTS, T1).collect()}
+    want = {}
+    for k in set(target_rows) | set(batch_rows):
+        if k in batch_rows:
+            first = target_rows[k]["date_chargement"] if k in target_rows else T1
+            want[k] = (batch_rows[k]["nom"], batch_rows[k]["email"], first, T1)
+        else:
+            r = target_rows[k]
+            want[k] = (r["nom"], r["email"], r["date_chargement"], r["date_modification"])
+    assert {k: (r["nom"], r["email"], r["date_chargement"], r["date_modification"]) for k, r in got.items()} == want
