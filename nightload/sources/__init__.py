@@ -1,0 +1 @@
+"""Readers: Parquet table folders, CSV lines, paginated API pages, JDBC."""

@@ -1,0 +1 @@
+"""Incremental sales ingestion with Structured Streaming."""
