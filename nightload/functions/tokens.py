@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cell texts read as missing, matched exactly (case-sensitive, untrimmed).
-# These are the default missing-value markers of the pandas CSV reader,
-# which produced the files' historical loads.
+# Cell texts read as missing, matched exactly (case-sensitive, untrimmed):
+# the default missing-value markers of the pandas CSV reader.
 NULL_TOKENS: tuple[str, ...] = (
     "",
     "#N/A",
