@@ -38,7 +38,7 @@ from nightload.sources.tables import read_table
 #: How byte-level tokenizers cut a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded pieces and judged pairs remembered by one Python worker, at most.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[str, int]:
