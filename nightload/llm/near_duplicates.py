@@ -187,7 +187,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, id:
     families = staged(families.select(F.col("component").alias("group"), "id"), "families")
 
     sizes = families.groupBy("group").agg(F.count("*").alias("size"))
-    members = in_blocks(families, sizes).join(texts.select("id", F.col("text").cast("binary").alias("value")), "id")
+    # the members have no bound on their number, so the texts are shuffled at any size
+    members = texts.select("id", F.col("text").cast("binary").alias("value")).join(in_blocks(families, sizes).hint("merge"), "id")
     components = connected_components(edges_in_groups(members, similar_sets(words, percent)))
 
     named = classes.select("digest", "id").join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
