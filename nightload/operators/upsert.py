@@ -21,7 +21,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightload.operators.sizing import KEY_BROADCAST_ROWS, broadcast_if_small
 from nightload.schema import TableSpec
 
 
@@ -56,7 +55,6 @@ def upsert(
     batch: DataFrame,
     spec: TableSpec,
     run_time: dt.datetime,
-    broadcast_rows: int = KEY_BROADCAST_ROWS,
 ) -> DataFrame:
     """The new table: ``target`` with ``batch`` applied on ``spec.key`` at ``run_time``."""
     key = spec.key
@@ -64,7 +62,7 @@ def upsert(
     ts = run_timestamp(run_time)
     business = [c for c in spec.business_columns]
     rows = spec.conform(batch).select(*business)
-    keys = broadcast_if_small(rows.select(key), broadcast_rows)
+    keys = rows.select(key)
     current = spec.conform(target)
     untouched = current.join(keys, key, "left_anti")
     loaded = current.select(key, first_load).join(keys, key, "left_semi")
@@ -77,21 +75,21 @@ def upsert(
 
 
 def matched_target(
-    target: DataFrame, rows: DataFrame, spec: TableSpec, columns: list[str], broadcast_rows: int
+    target: DataFrame, rows: DataFrame, spec: TableSpec, columns: list[str]
 ) -> DataFrame:
     """Target rows whose key is in the batch, columns renamed ``_t_<name>``.
 
-    A semi join against the broadcast batch keys (when proven small) keeps
-    the target's scan map-side: the target is never shuffled.
+    Spark broadcasts the batch's keys where their measured size allows it, and
+    the target is then not shuffled.
     """
     key = spec.key
-    keys = broadcast_if_small(rows.select(key), broadcast_rows)
+    keys = rows.select(key)
     current = spec.conform(target).select(key, *[F.col(c).alias(f"_t_{c}") for c in columns])
     return current.join(keys, key, "left_semi")
 
 
 def upsert_summary(
-    target: DataFrame, batch: DataFrame, spec: TableSpec, broadcast_rows: int = KEY_BROADCAST_ROWS
+    target: DataFrame, batch: DataFrame, spec: TableSpec
 ) -> DataFrame:
     """Rows submitted; keys inserted, updated, actually changed; target rows untouched.
 
@@ -102,7 +100,7 @@ def upsert_summary(
     key = spec.key
     business = [c for c in spec.business_columns if c != key]
     rows = spec.conform(batch).select(key, *business)
-    current = matched_target(target, rows, spec, business, broadcast_rows).withColumn(
+    current = matched_target(target, rows, spec, business).withColumn(
         "_in_target", F.lit(True)
     )
     joined = rows.join(current, key, "left")
@@ -133,12 +131,11 @@ def changed_columns(
     batch: DataFrame,
     spec: TableSpec,
     columns: list[str],
-    broadcast_rows: int = KEY_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per key in both, the columns the overwrite changes and how many it erases."""
     key = spec.key
     rows = spec.conform(batch).select(key, *columns)
-    current = matched_target(target, rows, spec, columns, broadcast_rows)
+    current = matched_target(target, rows, spec, columns)
     joined = rows.join(current, key, "inner")
     names = F.array_compact(
         F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_t_{c}")), F.lit(c)) for c in columns])

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from nightload.operators import constraints, quality, upsert
-from nightload.operators.sizing import KEY_BROADCAST_ROWS
 from nightload.operators import customer_cleaning as cc
 from nightload.operators import sales_cleaning as sc
 from nightload.operators import stock_rollup as rollup
@@ -412,7 +411,7 @@ def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     batch = sc.clean_sales(sc.sales_extract(read_table(spark, base_dir, "ventes_csv"))).checkpoint()
     cols = ["date_vente", "montant_total"]
     matched = upsert.matched_target(
-        read_table(spark, base_dir, "fact_ventes"), batch, FACT_VENTES, cols, KEY_BROADCAST_ROWS
+        read_table(spark, base_dir, "fact_ventes"), batch, FACT_VENTES, cols
     )
     pairs = batch.select("vente_id", *cols).join(matched, "vente_id", "inner")
     zero = F.lit(0).cast("decimal(12,2)")

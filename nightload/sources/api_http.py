@@ -80,7 +80,8 @@ class PageRange(InputPartition):
 
 class _Fetcher:
     def __init__(self, options: dict):
-        self.per_page = int(options.get("perPage", 50))
+        self.page_size = int(options.get("pageSize", 50))
+        self.size_parameter = options.get("sizeParameter", "size")
         self.pause = float(options.get("pauseSeconds", 0.25))
         self.timeout = float(options.get("timeoutSeconds", 10))
         self.max_attempts = int(options.get("maxAttempts", 5))
@@ -93,7 +94,7 @@ class _Fetcher:
         rows = []
         for attempt in range(1, self.max_attempts + 1):
             status, headers, body = get(
-                endpoint, {"page": page, "per_page": self.per_page}, self.timeout, attempt
+                endpoint, {"page": page, self.size_parameter: self.page_size}, self.timeout, attempt
             )
             retry_after = {k.lower(): v for k, v in (headers or {}).items()}.get("retry-after")
             rows.append((endpoint, page, attempt, dt.datetime.now(), status, retry_after, body))
@@ -111,23 +112,33 @@ class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
         self.endpoints = [e for e in self.options.get("endpoints", "").split(",") if e]
-        self.pages_per_partition = int(self.options.get("pagesPerPartition", 20))
+        self.readers = int(self.options.get("readers", 4))
         self.fetcher = _Fetcher(self.options)
 
     def partitions(self):
-        ranges = []
+        """First pages, already fetched, and about ``readers`` ranges of the others.
+
+        Each request is followed by a pause in proportion to the ranges, which
+        can all run at once; so it depends on the readers, not on the pages.
+        """
+        first_pages, totals = [], {}
         for endpoint in self.endpoints:
             first = self.fetcher.fetch_page(endpoint, 1, 0.0)
             try:
                 total = int(json.loads(first[-1][6]).get("total_pages", 1))
             except (TypeError, ValueError, AttributeError):
                 total = 1
-            ranges.append(PageRange(endpoint, 1, 1, first))
-            for start in range(2, total + 1, self.pages_per_partition):
-                ranges.append(PageRange(endpoint, start, min(total, start + self.pages_per_partition - 1)))
+            first_pages.append(PageRange(endpoint, 1, 1, first))
+            totals[endpoint] = total
+        size = max(1, -(-sum(n - 1 for n in totals.values() if n > 1) // self.readers))
+        ranges = [
+            PageRange(endpoint, start, min(total, start + size - 1))
+            for endpoint, total in totals.items()
+            for start in range(2, total + 1, size)
+        ]
         for r in ranges:
             r.pause = self.fetcher.pause * len(ranges)
-        return ranges
+        return [*first_pages, *ranges]
 
     def read(self, partition: PageRange):
         if partition.fetched:

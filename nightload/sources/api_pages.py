@@ -41,7 +41,7 @@ CUSTOMER_FIELDS = [
 # false become 'true' and 'false', and a nested value its JSON text.
 PAGE_SCHEMA = T.StructType(
     [
-        T.StructField("items", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
+        T.StructField("items", T.ArrayType(T.StringType())),
         T.StructField("page", T.StringType()),
         T.StructField("total_pages", T.StringType()),
     ]
@@ -69,7 +69,8 @@ def parsed_pages(log: DataFrame, checkpoint: bool = True) -> DataFrame:
         "ok_attempt",
         F.col("p.page").try_cast("int").alias("body_page"),
         F.col("p.total_pages").try_cast("int").alias("total_pages"),
-        F.col("p.items").alias("items"),
+        # each item is parsed alone, so a malformed one doesn't take its page with it
+        F.transform("p.items", lambda item: F.from_json(item, "map<string,string>")).alias("items"),
     )
     if checkpoint:
         checkpoint_dir(log.sparkSession)

@@ -17,6 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Set when a row is inserted, and kept by updates.
+FIRST_LOAD = "date_chargement"
+
+
 def column_bounds(
     spark: SparkSession, url: str, table: str, column: str, properties: dict | None = None
 ) -> tuple:
@@ -41,20 +45,24 @@ def read_partitioned(
     lo, hi = bounds or column_bounds(spark, url, table, column, props)
     if lo is None:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(
-        url,
-        table,
-        column=column,
-        lowerBound=lo,
-        upperBound=hi,
-        numPartitions=num_partitions,
-        properties=props,
-    )
+    return spark.read.format("jdbc").options(**props, **range_options(url, table, column, lo, hi, num_partitions)).load()
+
+
+def range_options(url: str, table: str, column: str, lo, hi, num_partitions: int) -> dict[str, str]:
+    """Reader options that split a read; bounds are text, so dates and timestamps work too."""
+    return {
+        "url": url,
+        "dbtable": table,
+        "partitionColumn": column,
+        "lowerBound": str(lo),
+        "upperBound": str(hi),
+        "numPartitions": str(num_partitions),
+    }
 
 
 def merge_statement(target: str, staging: str, key: str, columns: list[str]) -> str:
-    """Standard SQL MERGE of ``staging`` into ``target`` on ``key`` (type-1 overwrite)."""
-    others = [c for c in columns if c != key]
+    """Standard SQL MERGE of ``staging`` into ``target`` on ``key``; the first load's time stays."""
+    others = [c for c in columns if c not in (key, FIRST_LOAD)]
     sets = ", ".join(f"{c} = s.{c}" for c in others)
     cols = ", ".join(columns)
     vals = ", ".join(f"s.{c}" for c in columns)
@@ -67,7 +75,7 @@ def merge_statement(target: str, staging: str, key: str, columns: list[str]) ->
 
 def insert_on_conflict_statement(target: str, staging: str, key: str, columns: list[str]) -> str:
     """PostgreSQL form of the same upsert: INSERT ... ON CONFLICT DO UPDATE."""
-    others = [c for c in columns if c != key]
+    others = [c for c in columns if c not in (key, FIRST_LOAD)]
     cols = ", ".join(columns)
     sets = ", ".join(f"{c} = EXCLUDED.{c}" for c in others)
     return (

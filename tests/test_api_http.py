@@ -1,11 +1,11 @@
 import pytest
 
 from nightload.operators import customer_cleaning as cc
+from nightload.sources import api_http
 from nightload.sources import api_pages as api
 from nightload.sources.api_http import read_api_pages
 
-OPTS = {"transport": "tests.fake_api:transport", "pauseSeconds": 0, "defaultRetryAfter": 0,
-        "pagesPerPartition": 1}
+OPTS = {"transport": "tests.fake_api:transport", "pauseSeconds": 0, "defaultRetryAfter": 0}
 
 
 def test_live_read_gives_a_usable_response_log(spark):
@@ -28,3 +28,20 @@ def test_rate_limited_forever_fails(spark):
 def test_other_http_error_fails(spark):
     with pytest.raises(Exception, match="HTTP 500"):
         read_api_pages(spark, ["fake://broken"], **OPTS).collect()
+
+
+def test_pause_does_not_grow_with_the_number_of_pages(monkeypatch):
+    # made-up endpoints: the name tells how many pages they have
+    monkeypatch.setattr(api_http._Fetcher, "fetch_page", lambda self, endpoint, page, pause: [
+        (endpoint, page, 1, None, 200, None, '{"total_pages": %s}' % endpoint.rpartition("-")[2])])
+    pauses = [max(p.pause for p in api_http.PagedApiReader({"endpoints": f"fake://pages-{n}"}).partitions())
+              for n in (50, 20_000)]
+    assert pauses[0] == pauses[1] <= 1.25
+
+
+def test_page_size_is_sent_under_the_name_that_the_api_takes(monkeypatch):
+    sent = []
+    monkeypatch.setattr(api_http, "_load", lambda spec: lambda url, params, timeout, attempt: (sent.append(params), (200, {}, "{}"))[1])
+    api_http._Fetcher({}).fetch_page("fake://any", 1, 0)
+    api_http._Fetcher({"sizeParameter": "limit", "pageSize": "20"}).fetch_page("fake://any", 2, 0)
+    assert sent == [{"page": 1, "size": 50}, {"page": 2, "limit": 20}]

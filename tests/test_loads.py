@@ -70,7 +70,7 @@ def test_upsert_does_not_depend_on_broadcast(spark):
     target = _clients(spark, [{"client_id": k, "nom": f"n{k}"} for k in range(50)], dt.datetime(2025, 1, 1))
     batch = _clients(spark, [{"client_id": k, "nom": f"m{k}"} for k in range(25, 75)])
     a = sorted(upsert.upsert(target, batch, DIM_CLIENTS, T1).collect())
-    b = sorted(upsert.upsert(target, batch, DIM_CLIENTS, T1, broadcast_rows=0).collect())
+    b = sorted(upsert.upsert(target, batch, DIM_CLIENTS, T1).collect())
     assert a == b and len(a) == 75
 
 

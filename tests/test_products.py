@@ -26,8 +26,9 @@ STOCK_SCHEMA = T.StructType(
 )
 
 
-def _product(pid, price="10.00"):
-    return (pid, "Widget", "A", None if price is None else Decimal(price), "F1", True)
+def _product(pid, price="3.45"):
+    # a made-up product for the test
+    return (pid, f"Vis inox M{pid}", "quincaillerie", None if price is None else Decimal(price), "Boulonnerie Nord", True)
 
 
 def _rollup(spark, products_rows, stock_rows):
@@ -36,22 +37,17 @@ def _rollup(spark, products_rows, stock_rows):
     return {r["produit_id"]: r for r in rollup.product_stock_rollup(p, s).collect()}
 
 
-def test_one_row_per_product_and_totals(spark):
-    out = _rollup(spark, [_product(1)], [(1, "Paris", 5), (1, "Lyon", 3)])
-    assert len(out) == 1
-    assert out[1]["quantite_total_stock"] == 8
-    assert out[1]["valeur_stock"] == Decimal("80.00")
+def test_units_add_up_over_depots_and_are_valued_once(spark):
+    stock = [(4, "Quai Est", 120), (4, "Quai Est", 7), (4, "Hangar 2", 33), (6, "Hangar 2", 1)]
+    out = _rollup(spark, [_product(4), _product(6, "0.005")], stock)
+    assert {k: r["quantite_total_stock"] for k, r in out.items()} == {4: 160, 6: 1}
+    assert out[4]["valeur_stock"] == Decimal("552.00")
 
 
-def test_only_positive_depots_listed_in_code_point_order(spark):
-    out = _rollup(
-        spark,
-        [_product(1), _product(2)],
-        [(1, "Paris", 5), (1, "Lyon", 0), (2, "Toulouse", 1), (2, "Bordeaux", 1), (2, "Lyon", 2),
-         (2, "Épinal", 1), (2, "Zurich", 1)],
-    )
-    assert out[1]["entrepots_concernes"] == "Paris"
-    assert out[2]["entrepots_concernes"] == "Bordeaux, Lyon, Toulouse, Zurich, Épinal"
+def test_depots_with_goods_are_listed_by_code_point(spark):
+    stock = [(4, d, n) for d, n in (("quai", 2), ("Quai", 9), ("Écluse", 1), ("Hangar 10", 1), ("Hangar 2", 4), ("Annexe", 0))]
+    out = _rollup(spark, [_product(4)], stock)
+    assert out[4]["entrepots_concernes"] == "Hangar 10, Hangar 2, Quai, quai, Écluse"
 
 
 def test_null_depot_and_quantity_give_zero(spark):
@@ -62,24 +58,23 @@ def test_null_depot_and_quantity_give_zero(spark):
 
 
 def test_null_price_keeps_price_null_and_values_zero(spark):
-    out = _rollup(spark, [_product(1, None)], [(1, "Paris", 5)])
+    out = _rollup(spark, [_product(1, None)], [(1, "Quai Est", 5)])
     assert out[1]["prix_catalogue"] is None
     assert out[1]["valeur_stock"] == Decimal("0.00")
 
 
-def test_negative_rows_net_but_depot_stays_listed(spark):
-    out = _rollup(spark, [_product(1)], [(1, "Paris", 5), (1, "Paris", -7)])
-    assert out[1]["quantite_total_stock"] == -2
-    assert out[1]["entrepots_concernes"] == "Paris"
+def test_a_depot_with_goods_stays_listed_when_the_total_is_negative(spark):
+    out = _rollup(spark, [_product(4)], [(4, "Quai Est", 10), (4, "Quai Est", -45)])
+    assert (out[4]["quantite_total_stock"], out[4]["entrepots_concernes"]) == (-35, "Quai Est")
 
 
 def test_product_without_stock_and_orphan_stock(spark):
     p = spark.createDataFrame([_product(1), _product(2)], PRODUCT_SCHEMA)
-    s = spark.createDataFrame([(1, "Paris", 5), (1, "Paris", 5), (9, "Lyon", 1), (None, "Lyon", 2)],
+    s = spark.createDataFrame([(1, "Quai Est", 5), (1, "Quai Est", 5), (9, "Hangar 2", 1), (None, "Hangar 2", 2)],
                               STOCK_SCHEMA)
     rows = rollup.product_stock_extract(p, s).collect()
     assert sorted((r["produit_id"], r["entrepot"]) for r in rows if r["produit_id"] == 1) == [
-        (1, "Paris"), (1, "Paris")]
+        (1, "Quai Est"), (1, "Quai Est")]
     assert [(r["entrepot"], r["quantite_dispo"]) for r in rows if r["produit_id"] == 2] == [(None, None)]
     assert len(rows) == 3
 

@@ -17,8 +17,8 @@ def _lines(spark, rows):
     full = []
     for i, r in enumerate(rows):
         base = {"file_name": "ventes_20250101_00.csv", "line_no": i + 1, "vente_id": str(i + 1),
-                "date_vente": "2024-03-15", "produit_id": "10", "client_id": "5",
-                "quantite": "2", "prix_unitaire": "9.99", "canal": "online"}
+                "date_vente": "2025-11-08", "produit_id": "7041", "client_id": "312",
+                "quantite": "6", "prix_unitaire": "24.50", "canal": "marketplace"}
         base.update(r)
         full.append(tuple(base[c] for c in
                           ["file_name", "line_no", "vente_id", "date_vente", "produit_id",
@@ -30,43 +30,35 @@ def _clean(spark, rows):
     return {r["vente_id"]: r for r in sc.clean_sales(_lines(spark, rows)).collect()}
 
 
-def test_duplicate_id_gives_one_row(spark):
-    out = _clean(spark, [{"vente_id": "1"}, {"vente_id": "1.0", "quantite": "7"}])
-    assert list(out) == [1]
-    assert out[1]["quantite"] == 2
+def test_first_line_of_a_sale_wins_over_its_correction(spark):
+    out = _clean(spark, [{"vente_id": "8801", "quantite": "4"}, {"vente_id": "8801.0", "quantite": "40"}, {"vente_id": "8802"}])
+    assert {k: r["quantite"] for k, r in out.items()} == {8801: 4, 8802: 6}
 
 
-def test_quantities_negative_dropped_zero_kept(spark):
-    out = _clean(spark, [{"quantite": "5"}, {"quantite": "-3"}, {"quantite": "0"}])
-    assert sorted(r["quantite"] for r in out.values()) == [0, 5]
+def test_refunded_units_go_and_empty_baskets_stay(spark):
+    out = _clean(spark, [{"quantite": q} for q in ("0", "-1", "12", "-250", "2.5", "3.0")])
+    assert {k: r["quantite"] for k, r in out.items()} == {1: 0, 3: 12, 6: 3}
 
 
-def test_padded_price_and_rounding(spark):
-    out = _clean(spark, [{"prix_unitaire": " 9.99 "}, {"prix_unitaire": "\t0.334\n", "quantite": "3"},
-                         {"prix_unitaire": "10.00", "quantite": "3"}, {"prix_unitaire": "-4.50"}])
-    assert out[1]["prix_unitaire"] == Decimal("9.99")
-    assert out[2]["prix_unitaire"] == Decimal("0.33") and out[2]["montant_total"] == Decimal("1.00")
-    assert out[3]["montant_total"] == Decimal("30.00")
-    assert out[4]["montant_total"] == Decimal("-9.00")
+def test_amount_uses_the_unrounded_price(spark):
+    prices = ("1.005", "  7.125\t", "-0.50", "19")
+    out = _clean(spark, [{"prix_unitaire": p, "quantite": "8"} for p in prices])
+    assert [out[i]["montant_total"] for i in (1, 2, 3, 4)] == [Decimal(x) for x in ("8.04", "57.00", "-4.00", "152.00")]
+    assert [out[i]["prix_unitaire"] for i in (1, 2, 3)] == [Decimal(x) for x in ("1.00", "7.12", "-0.50")]
 
 
-def test_unknown_keys_filled(spark):
-    out = _clean(spark, [{"client_id": None}, {"produit_id": "NA"}, {"produit_id": "12.7"}])
-    assert out[1]["client_id"] == -1
-    assert out[2]["produit_id"] == -1
-    assert out[3]["produit_id"] == 12
+def test_sales_without_product_or_customer_keep_their_revenue(spark):
+    out = _clean(spark, [{"produit_id": "", "client_id": "nan"}, {"client_id": "88.0"}])
+    assert (out[1]["produit_id"], out[1]["client_id"]) == (-1, -1)
+    assert (out[2]["produit_id"], out[2]["client_id"]) == (7041, 88)
 
 
-def test_dates(spark):
-    out = _clean(spark, [{"date_vente": "2024-03-15"}, {"date_vente": "15/03/2024"},
-                         {"date_vente": "04/03/2024"}, {"date_vente": "03/15/2024"},
-                         {"date_vente": "31/02/2024"}, {"date_vente": "pas une date"}])
-    import datetime as dt
-    assert out[1]["date_vente"] == dt.date(2024, 3, 15)
-    assert out[2]["date_vente"] == dt.date(2024, 3, 15)
-    assert out[3]["date_vente"] == dt.date(2024, 3, 4)
-    assert out[4]["date_vente"] == dt.date(2024, 3, 15)
-    assert 5 not in out and 6 not in out
+def test_days_come_first_unless_only_the_month_fits(spark):
+    forms = {"2025-12-01": (12, 1), "01/12/2025": (12, 1), "12/01/2025": (1, 12), "12/24/2025": (12, 24),
+             "30/02/2025": None, "2025-13-01": None, "soon": None}
+    out = _clean(spark, [{"date_vente": text} for text in forms])
+    found = [(out[i]["date_vente"].month, out[i]["date_vente"].day) if i in out else None for i in range(1, 8)]
+    assert found == [*forms.values()]
 
 
 def test_required_fields_and_bad_values_dropped(spark):

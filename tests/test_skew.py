@@ -23,7 +23,7 @@ def test_hot_product_rollup_is_exact(spark):
     assert len(hot) == n // 3
     assert out[1]["quantite_total_stock"] == sum(r["quantite_dispo"] for r in hot)
     assert out[1]["entrepots_concernes"] == ", ".join(sorted({r["entrepot"] for r in hot if r["quantite_dispo"] > 0}))
-    extract = rollup.product_stock_extract(produits, stocks, broadcast_rows=0)
+    extract = rollup.product_stock_extract(produits, stocks)
     assert extract.where("produit_id = 1").count() == n // 3
     assert extract.count() == n + 1  # product 99 has no stock row: one NULL-padded row
 
