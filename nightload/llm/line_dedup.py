@@ -4,8 +4,12 @@ Two lines within ``edits`` edits agree in one of ``edits + 1`` segments of the
 shorter one, at a place that the edits before it can have moved by at most
 that many characters.  Every distinct line is indexed by its own segments and
 looks up the substrings that may be a segment of a line of its length or up to
-``edits`` characters less.  What meets is compared by a banded edit distance
-that gives up beyond ``edits``.
+``edits`` characters less.  Most lines meet no other and are done.
+
+Copies of one line with another word in different places still meet under the
+segment they share, however many they are.  So lines that met are cut finer:
+near-equal ones agree everywhere outside ``edits`` short pieces.  What agrees
+so is compared by a banded edit distance that gives up beyond ``edits``.
 
 The first line in (document, line) order stays; a line goes if an equal or
 near-equal one stands before it.  Lines under ``min_chars`` characters
@@ -18,6 +22,8 @@ columns pass through.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from itertools import accumulate, combinations, product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,55 +39,75 @@ def segment(line: Column, length: Column, number: int, count: int, shift: int) -
     return F.xxhash64(length, F.lit(number), line.substr(start.cast("int"), size.cast("int")))
 
 
-def index_keys(line: Column, edits: int) -> Column:
-    """Keys of a line's own segments."""
-    return F.array(*[segment(line, F.length(line), i, edits + 1, 0) for i in range(1, edits + 2)])
-
-
-def probe_keys(line: Column, edits: int) -> Column:
-    """Keys of the substrings that can be a segment of a line as long or up to ``edits`` shorter."""
-    keys = []
+def segment_keys(line: Column, edits: int) -> Column:
+    """Keys of a line's own ``edits + 1`` segments, then of its substrings that can be a segment of another line."""
+    count = edits + 1
+    own = [segment(line, F.length(line), i, count, 0) for i in range(1, count + 1)]
+    others = []
     for less in range(edits + 1):
-        for i in range(1, edits + 2):
-            left, right = i - 1, edits + 1 - i  # edits that can lie before the segment, and after it
+        for i in range(1, count + 1):
+            left, right = i - 1, count - i  # edits that can lie before the segment, and after it
             for shift in range(max(-left, less - right), min(left, less + right) + 1):
-                keys.append(segment(line, F.length(line) - less, i, edits + 1, shift))
-    return F.array(*keys)
+                if less or shift:
+                    others.append(segment(line, F.length(line) - less, i, count, shift))
+    return F.array(*own, *others)
+
+
+def outside(line: Column, length: Column, gaps: tuple[int, ...], moves: tuple[int, ...], pieces: int) -> Column:
+    """Key of what a line of ``length``, cut into ``pieces``, has outside the ``gaps``; each gap moves what follows it."""
+    runs = []
+    for first, stop, shift in zip((0, *(g + 1 for g in gaps)), (*gaps, pieces), accumulate(moves, initial=0)):
+        start, end = F.floor(length * first / pieces), F.floor(length * stop / pieces)
+        runs.append(line.substr((start + shift + 1).cast("int"), (end - start).cast("int")))
+    return F.xxhash64(length, *[F.lit(g) for g in gaps], *runs)
+
+
+def outside_keys(line: Column, edits: int, probing: bool) -> Column:
+    """Keys of a line without any ``edits`` of its pieces; when probing, also as a line of up to ``edits`` characters less has them."""
+    pieces = max(edits + 3, 16 // edits**2)
+    moves = [m for m in product(range(-edits, edits + 1), repeat=edits) if sum(map(abs, m)) <= edits and sum(m) >= 0]
+    if not probing:
+        moves = [(0,) * edits]
+    return F.array(*[outside(line, F.length(line) - sum(m), gaps, m, pieces) for gaps in combinations(range(pieces), edits) for m in moves])
 
 
 def distinct_lines(documents: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``line_id, copies, id, n, own, probes``: each line's first place and its keys."""
-    line = F.col("line")
-    keys = F.struct("id", "n", index_keys(line, edits).alias("own"), probe_keys(line, edits).alias("probes"))
-    lines = lines_of(documents, min_chars)
-    return lines.groupBy("line_id").agg(F.count("*").alias("copies"), F.min(keys).alias("first")).select("line_id", "copies", "first.*")
+    """``line_id, copies, id, n, keys``: each line's first place and its segment keys."""
+    first = F.min(F.struct("id", "n", segment_keys(F.col("line"), edits).alias("keys"))).alias("first")
+    return lines_of(documents, min_chars).groupBy("line_id").agg(F.count("*").alias("copies"), first).select("line_id", "copies", "first.*")
+
+
+def line_id(line: str) -> Column:
+    """A 128-bit hash that names a line."""
+    return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b")).alias("line_id")
 
 
 def lines_of(documents: DataFrame, min_chars: int) -> DataFrame:
-    """``id, n, line, line_id`` of every line that is long enough; the id is a 128-bit hash."""
+    """``id, n, line, line_id`` of every line that is long enough."""
     lines = documents.select("id", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(F.length("line") >= min_chars)
-    return lines.withColumn("line_id", F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")))
+    return lines.select("*", line_id("line"))
 
 
 def near_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """``line_id`` of the distinct lines that have a near-equal one before them."""
-    place = F.struct("id", "n", "line_id").alias("place")
-    indexed = lines.select(place, F.explode("own").alias("key"))
-    probing = lines.select(place.alias("other"), F.explode("probes").alias("key"))
+    keys = lines.select("id", "n", F.posexplode("keys").alias("number", "key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("lines"), F.min("number").alias("number")).where((F.col("lines") > 1) & (F.col("number") <= edits))
+    met = keys.join(shared.select("key"), "key", "left_semi").select("id", "n").distinct()
+    met = met.groupBy("id").agg(F.collect_list("n").alias("numbers"))
+    # the lines that met have no bound on their number, so this is a shuffle at any size
+    found = documents.join(met.hint("merge"), "id").select("id", F.split("text", "\n").alias("lines"), F.explode("numbers").alias("n"))
+    texts = staged(found.select(F.struct("id", "n").alias("place"), F.get("lines", F.col("n")).alias("line")), "lines")
+
+    indexed = texts.select("place", F.explode(outside_keys(F.col("line"), edits, probing=False)).alias("key"))
+    probing = texts.select(F.col("place").alias("other"), F.explode(outside_keys(F.col("line"), edits, probing=True)).alias("key"))
     pairs = (
         indexed.join(probing, "key")
         .where("place != other")
         .select(F.least("place", "other").alias("before"), F.greatest("place", "other").alias("after"))
         .distinct()
     )
-    pairs = staged(pairs, "line-pairs")
-    wanted = pairs.select(F.explode(F.array("before", "after")).alias("place")).distinct()
-    wanted = wanted.groupBy("place.id").agg(F.collect_list("place").alias("places"))
-    # the wanted lines have no bound on their number, so this is a shuffle at any size
-    found = documents.join(wanted.hint("merge"), "id").select(F.split("text", "\n").alias("lines"), F.explode("places").alias("place"))
-    texts = staged(found.select("place", F.get("lines", F.col("place.n")).alias("line")), "lines")
     both = pairs.join(texts.toDF("before", "a"), "before").join(texts.toDF("after", "b"), "after")
-    return both.where(F.levenshtein("a", "b", edits) >= 0).select("after.line_id").distinct()
+    return both.where(F.levenshtein("a", "b", edits) >= 0).select(line_id("b")).distinct()
 
 
 def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_chars: int = 40, id: str = "doc_id", text: str = "text") -> DataFrame:

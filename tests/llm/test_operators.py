@@ -105,6 +105,31 @@ def test_repeated_passages_match_a_plain_count(spark, odd, none):
     assert repeated_passages.drop_repeated_passages(none).count() == 0
 
 
+def test_near_lines_match_all_pairs(spark):
+    made = random.Random(11)
+    base = prose(12, 14)
+    lines = [base]
+    while len(lines) < 120:  # each made from an earlier one by up to two edits, or with another word
+        line = list(made.choice(lines))
+        for _ in range(made.randint(0, 2)):
+            at = made.randrange(len(line))
+            line[at : at + made.randint(0, 1)] = made.choice(["", "x", "y"])
+        lines.append("".join(line) if made.random() < 0.7 else base.replace(base.split()[made.randrange(14)], prose(made.randrange(99), 1)))
+
+    def distance(a: str, b: str) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rows = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(lines)], DOCUMENTS)
+    for edits in (1, 2):
+        want = {i for i, t in enumerate(lines) if any(distance(t, u) <= edits for u in lines[:i])}
+        assert {r.doc_id for r in line_dedup.drop_repeated_lines(rows, edits).collect() if r.n_dropped} == want
+
+
 def test_lines_within_an_edit_stay_in_the_first_place_only(spark, odd, none):
     line = "A line that many documents share, word for word."
     rows = [(30, f"{line}\nshort\n{prose(8, 20)}", "", ""), (31, f"{line[:-1]}!\nshort", "", ""), (32, f"x{line}\n{line[:20]}{line[21:]}", "", "")]
