@@ -56,6 +56,15 @@ def parse_decimal(c: Column, precision: int = 20, scale: int = 8, stripped: bool
     return F.when(is_numeric(s, True), s.try_cast(f"decimal({precision},{scale})"))
 
 
+def or_largest(parsed: Column, c: Column, precision: int, scale: int = 0) -> Column:
+    """``parsed``, or the largest decimal of this type where numeric text ``c`` is too large for it.
+
+    A number beyond its column's range must fail a range check, which a NULL passes.
+    """
+    largest = F.lit("9" * (precision - scale)).cast(f"decimal({precision},{scale})")
+    return F.when(is_numeric(c, True), F.coalesce(parsed, largest))
+
+
 def round_money(c: Column, scale: int = 2) -> Column:
     """Round half-to-even to ``scale`` places (banker's rounding)."""
     return F.bround(c, scale)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.functions.dates import parse_mixed_date
-from nightload.functions.numbers import integer_part, is_numeric, is_whole, parse_decimal, strip_ws
+from nightload.functions.numbers import integer_part, is_numeric, is_whole, or_largest, parse_decimal, strip_ws
 from nightload.functions.text import first_chars
 from nightload.functions.tokens import NULL_TOKENS, null_if_token
 from nightload.operators.dedup import keep_first
@@ -122,9 +122,11 @@ def parsed_cells(df: DataFrame) -> DataFrame:
         parse_mixed_date(cell(df, "date_vente")).alias("_date"),
         is_whole(F.col("_q"), True).alias("_qty_whole"),
         integer_part(F.col("_q"), True).alias("_qty"),
-        parse_decimal(F.col("_p"), stripped=True).alias("_price"),
-        integer_part(F.col("_pi"), True).alias("_pid"),
-        integer_part(F.col("_ci"), True).alias("_cid"),
+        or_largest(parse_decimal(F.col("_p"), 27, stripped=True), F.col("_p"), 27, 8).alias("_price"),
+        *[
+            or_largest(F.substring_index(c, ".", 1).try_cast("decimal(20,0)"), F.col(c), 20).alias(parsed)
+            for c, parsed in (("_pi", "_pid"), ("_ci", "_cid"))
+        ],
         (F.col("_pi").isNotNull() & ~is_numeric(F.col("_pi"), True)).alias("_pid_bad"),
         (F.col("_ci").isNotNull() & ~is_numeric(F.col("_ci"), True)).alias("_cid_bad"),
     )

@@ -4,9 +4,9 @@ Every load follows the same steps:
 
 1. build the cleaned batch and write it once to a staging folder, so the
    checks and the upsert read it without recomputing the cleaning;
-2. write the rejected input rows, with their reasons, as a quarantine table;
-3. check the batch against the table's declared constraints (and key
+2. check the batch against the table's declared constraints (and key
    uniqueness) — any violation raises before the target is touched;
+3. write the rejected input rows, with their reasons, as a quarantine table;
 4. compute the upserted table and write it to a new location named by the
    caller; the current table is replaced only when this succeeded.
 
@@ -19,8 +19,9 @@ session's shared work area.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,14 @@ from nightload.operators import sales_cleaning as sc
 from nightload.operators import stock_rollup as rollup
 from nightload.plans import customers
 from nightload.plans import sql_rules as q
-from nightload.schema import DIM_CLIENTS, DIM_PRODUITS, FACT_VENTES, TableSpec
+from nightload.schema import DIM_CLIENTS, DIM_PRODUITS, FACT_VENTES, SPECS, TableSpec
 from nightload.session import checkpoint_dir, work_dir
 from nightload.sources import api_pages as api
+from nightload.sources import versions
 from nightload.sources.api_http import fetch_and_store
 from nightload.sources.csv_lines import read_csv_lines
 from nightload.sources.jdbc import read_partitioned
-from nightload.sources.tables import read_table
+from nightload.sources.tables import read_or_empty, read_table, table_path
 
 SALES_RUN_TIME = dt.datetime(2026, 1, 1, 2, 0, 0)
 SALES_RERUN_TIME = dt.datetime(2026, 1, 1, 2, 10, 0)
@@ -75,16 +77,6 @@ class LoadResult:
     rejects: str | None
 
 
-def read_or_empty(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The table at ``path``, or an empty table of the declared schema if absent."""
-    try:
-        return spec.conform(spark.read.parquet(path))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spec.empty(spark)
-        raise
-
-
 def load_table(
     spark: SparkSession,
     target: DataFrame,
@@ -93,20 +85,28 @@ def load_table(
     run_time: dt.datetime,
     out_dir: str,
     rejects: DataFrame | None = None,
+    staged: bool = False,
+    unique: bool = False,
 ) -> LoadResult:
-    """Stage, check and upsert ``batch`` into ``target``; write the result to ``out_dir``."""
-    staged_path = f"{out_dir}/_staging/{spec.name}"
-    batch.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    """Stage, check and upsert ``batch`` into ``target``; write the result to ``out_dir``.
+
+    A batch that only selects from a written table is ``staged`` already, and
+    one that was deduplicated or grouped by key is ``unique`` already.
+    """
+    if not staged:
+        staged_path = f"{out_dir}/_staging/{spec.name}"
+        batch.write.mode("overwrite").parquet(staged_path)
+        batch = spark.read.parquet(staged_path)
+    constraints.require_no_violations(constraints.violations(spec, batch))
+    if not unique:
+        upsert.require_unique_keys(batch, spec.key)
     rejects_path = None
     if rejects is not None:
         rejects_path = f"{out_dir}/rejects/{spec.name}"
         rejects.write.mode("overwrite").parquet(rejects_path)
-    constraints.require_no_violations(constraints.violations(spec, staged))
-    upsert.require_unique_keys(staged, spec.key)
     table_path = f"{out_dir}/{spec.name}"
-    upsert.upsert(target, staged, spec, run_time).write.mode("overwrite").parquet(table_path)
-    return LoadResult(table=table_path, submitted=staged.count(), rejects=rejects_path)
+    upsert.upsert(target, batch, spec, run_time).write.mode("overwrite").parquet(table_path)
+    return LoadResult(table=table_path, submitted=batch.count(), rejects=rejects_path)
 
 
 # --- the three jobs, on DataFrames ------------------------------------------
@@ -158,6 +158,8 @@ def run_sales_load(
         run_time,
         out_dir,
         rejects=sc.sales_rejects(lines, judged),
+        staged=True,
+        unique=True,
     )
 
 
@@ -206,6 +208,7 @@ def run_customers_load(
         run_time,
         out_dir,
         rejects=cc.customer_rejects(records),
+        unique=True,
     )
 
 
@@ -219,7 +222,7 @@ def run_products_load(
 ) -> LoadResult:
     """Products and stock rows -> per-product rollup -> upserted dimension."""
     batch = rollup.product_stock_rollup_wide(produits, stocks)
-    return load_table(spark, target, batch, DIM_PRODUITS, run_time, out_dir)
+    return load_table(spark, target, batch, DIM_PRODUITS, run_time, out_dir, unique=True)
 
 
 def read_product_sources_jdbc(
@@ -235,50 +238,88 @@ def read_product_sources_jdbc(
     return produits, stocks
 
 
-def run_nightly_refresh(
-    spark: SparkSession, base_dir: str, run_time: dt.datetime, out_dir: str
-) -> tuple[dict[str, LoadResult], DataFrame]:
-    """Sales, then customers and products together, then the quality report.
+@dataclass(frozen=True)
+class Sources:
+    """One night's inputs, whatever they were read from.
+
+    Sales lines come from CSV files (``read_csv_lines``) or a table of lines,
+    API responses from ``fetch_and_store`` or a recorded log, products and
+    stock rows from ``read_product_sources_jdbc`` or a table folder.
+    """
+
+    sales_lines: DataFrame
+    api_log: DataFrame
+    produits: DataFrame
+    stocks: DataFrame
+
+
+def recorded_sources(spark: SparkSession, base_dir: str) -> Sources:
+    return Sources(*[read_table(spark, base_dir, t) for t in ("ventes_csv", "clients_api_log", "produits", "stocks")])
+
+
+def run_loads(
+    sources: Sources,
+    targets: dict[str, DataFrame],
+    run_time: dt.datetime,
+    out_dir: str,
+    loaded: Callable[[LoadResult, str], None] = lambda result, name: None,
+) -> dict[str, LoadResult]:
+    """Sales, then customers and products together; ``loaded`` is called after each load that succeeds.
 
     The customer and product loads are independent and run as concurrent
     Spark jobs from two threads.
+    """
+    spark = sources.sales_lines.sparkSession
+    results = {}
+
+    def load(name: str, job: Callable[..., LoadResult], *inputs: DataFrame) -> None:
+        results[name] = job(spark, *inputs, targets[name], run_time, out_dir)
+        loaded(results[name], name)
+
+    load("fact_ventes", run_sales_load, sources.sales_lines)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending = [
+            pool.submit(load, "dim_clients", run_customers_load, sources.api_log),
+            pool.submit(load, "dim_produits", run_products_load, sources.produits, sources.stocks),
+        ]
+    for future in pending:
+        future.result()
+    return {name: results[name] for name in SPECS}
+
+
+def run_nightly_refresh(
+    spark: SparkSession, base_dir: str, run_time: dt.datetime, out_dir: str
+) -> tuple[dict[str, LoadResult], DataFrame]:
+    """All loads on the tables of one folder, then the quality report.
 
     A failing load raises before the report; a failing check raises
     :class:`~nightload.operators.quality.QualityCheckError` after all
     three tables were written, which stay in place.
     """
-    results = {
-        "fact_ventes": run_sales_load(
-            spark, read_table(spark, base_dir, "ventes_csv"),
-            read_table(spark, base_dir, "fact_ventes"), run_time, out_dir,
-        )
-    }
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        pending = {
-            "dim_clients": pool.submit(
-                run_customers_load, spark, read_table(spark, base_dir, "clients_api_log"),
-                read_table(spark, base_dir, "dim_clients"), run_time, out_dir,
-            ),
-            "dim_produits": pool.submit(
-                run_products_load, spark, read_table(spark, base_dir, "produits"),
-                read_table(spark, base_dir, "stocks"), read_table(spark, base_dir, "dim_produits"),
-                run_time, out_dir,
-            ),
-        }
-        errors = []
-        for name, future in pending.items():
-            try:
-                results[name] = future.result()
-            except Exception as err:
-                errors.append(err)
-    if errors:
-        raise errors[0]
-    tables = {name: spark.read.parquet(r.table) for name, r in results.items()}
-    report = quality.quality_report(tables)
+    targets = {name: read_or_empty(spark, table_path(base_dir, name), spec) for name, spec in SPECS.items()}
+    results = run_loads(recorded_sources(spark, base_dir), targets, run_time, out_dir)
+    report = quality.quality_report({name: spark.read.parquet(r.table) for name, r in results.items()})
     quality.enforce(report)
     return results, report
 
 
+def run_warehouse_night(
+    spark: SparkSession, warehouse: str, sources: Sources, run_time: dt.datetime
+) -> tuple[dict[str, LoadResult], DataFrame]:
+    """All loads into a lasting warehouse folder, then the quality report, which is not enforced.
+
+    Each table starts from its current version, or empty before its first
+    load, and its new version becomes current once its load succeeded.  After
+    a failed load the old version stays current.
+    """
+    targets = {name: versions.current(spark, warehouse, spec) for name, spec in SPECS.items()}
+    results = run_loads(
+        sources, targets, run_time, versions.new_run(warehouse, run_time),
+        loaded=lambda result, name: versions.make_current(spark, warehouse, name, result.table),
+    )
+    return results, quality.quality_report({name: spark.read.parquet(r.table) for name, r in results.items()})
+
+
 # --- registered jobs and reports on a table folder --------------------------
 
 
@@ -609,3 +650,29 @@ SELECT date_vente, CAST(sum(in_new) AS BIGINT) AS updated_sales, CAST(sum(in_old
        CAST(sum(delta) AS DECIMAL(22,2)) AS revenue_change
 FROM m GROUP BY date_vente
 """
+
+
+def warehouse_two_nights(
+    spark: SparkSession, base_dir: str, second_night_from: str = "ventes_20251231"
+) -> DataFrame:
+    """Two nights from an empty warehouse: what each load submitted, inserted and updated.
+
+    The first night gets the sales files named before ``second_night_from``,
+    the second one the others; customers and products are the same.
+    """
+    warehouse = work_dir(spark, "warehouse")
+    sources = recorded_sources(spark, base_dir)
+    second = F.col("file_name") >= second_night_from
+    rows, before = [], dict.fromkeys(SPECS, 0)
+    for night, lines in enumerate((sources.sales_lines.where(~second), sources.sales_lines.where(second)), 1):
+        run_time = REFRESH_RUN_TIME + dt.timedelta(days=night - 1)
+        results, report = run_warehouse_night(spark, warehouse, replace(sources, sales_lines=lines), run_time)
+        report.write.parquet(f"{warehouse}/quality/night={night}")
+        for name, result in results.items():
+            total = spark.read.parquet(result.table).count()
+            inserted = total - before[name]
+            rows.append((night, name, result.submitted, inserted, result.submitted - inserted, total))
+            before[name] = total
+    return spark.createDataFrame(
+        rows, "night int, table_name string, submitted bigint, inserted bigint, updated bigint, total_rows bigint"
+    )

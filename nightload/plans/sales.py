@@ -415,7 +415,7 @@ def sales_line_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide.select(
         "vente_id",
         F.col("quantite").try_cast("int").alias("quantite"),
-        "raw_price",
+        F.col("raw_price").try_cast("decimal(20,8)").alias("raw_price"),
         F.col("prix_unitaire").try_cast("decimal(10,2)").alias("prix_unitaire"),
         F.col("montant_total").try_cast("decimal(12,2)").alias("montant_total"),
     )

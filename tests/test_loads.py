@@ -1,12 +1,16 @@
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 
 from nightload.operators import constraints, upsert
+from nightload.operators import sales_cleaning as sc
 from nightload.plans import loads
 from nightload.schema import DIM_CLIENTS, FACT_VENTES
 from nightload.sources import api_pages as api
+from nightload.sources import versions
+from nightload.sources.tables import read_or_empty
 from tests.conftest import assert_same_rows
 
 T1 = dt.datetime(2026, 1, 1, 2, 0)
@@ -92,7 +96,7 @@ def test_duplicate_batch_keys_rejected(spark):
 
 
 def test_initial_load_creates_declared_schema_even_when_empty(spark, scratch_dir):
-    target = loads.read_or_empty(spark, f"{scratch_dir}/absent", FACT_VENTES)
+    target = read_or_empty(spark, f"{scratch_dir}/absent", FACT_VENTES)
     lines = spark.createDataFrame([], "file_name string, line_no bigint, vente_id string")
     r = loads.run_sales_load(spark, lines, target, T1, scratch_dir)
     table = spark.read.parquet(r.table)
@@ -108,8 +112,7 @@ def test_sales_load_twice_is_restart_safe(spark, small_dir, scratch_dir):
     again = loads.run_sales_load(spark, lines, target, T1, f"{scratch_dir}/a")
     assert first.submitted == again.submitted
     assert sorted(spark.read.parquet(first.table).collect()) == sorted(
-        loads.upsert.upsert(target, spark.read.parquet(f"{scratch_dir}/a/_staging/fact_ventes"),
-                            FACT_VENTES, T1).collect())
+        loads.upsert.upsert(target, sc.clean_sales(sc.sales_extract(lines)), FACT_VENTES, T1).collect())
     rejects = spark.read.parquet(first.rejects)
     assert rejects.count() + first.submitted == lines.count()
 
@@ -117,8 +120,6 @@ def test_sales_load_twice_is_restart_safe(spark, small_dir, scratch_dir):
 def test_sales_load_from_csv_files(spark, scratch_dir, small_dir):
     import csv
 
-    from nightload.operators import sales_cleaning as sc
-
     table = spark.read.parquet(f"{small_dir}/ventes_csv.parquet")
     src = os.path.join(scratch_dir, "drop")
     os.makedirs(src)
@@ -176,7 +177,7 @@ def test_strict_sales_load_raises_on_malformed_values(spark, scratch_dir):
          ("ventes_20250101_00.csv", 2, "2", "2025-01-01", "1", "1", "2.5", "1.00", "store")],
         "file_name string, line_no bigint, vente_id string, date_vente string, produit_id string, "
         "client_id string, quantite string, prix_unitaire string, canal string")
-    target = loads.read_or_empty(spark, f"{scratch_dir}/absent", FACT_VENTES)
+    target = read_or_empty(spark, f"{scratch_dir}/absent", FACT_VENTES)
     with pytest.raises(loads.MalformedInputError, match="line 2: bad_quantity"):
         loads.run_sales_load(spark, lines, target, T1, f"{scratch_dir}/strict", strict=True)
     assert loads.run_sales_load(spark, lines, target, T1, f"{scratch_dir}/lenient").submitted == 1
@@ -214,3 +215,33 @@ def test_upsert_matches_plain_python_on_random_tables(spark):
             r = target_rows[k]
             want[k] = (r["nom"], r["email"], r["date_chargement"], r["date_modification"])
     assert {k: (r["nom"], r["email"], r["date_chargement"], r["date_modification"]) for k, r in got.items()} == want
+
+
+def test_numbers_too_large_stop_the_load(spark, scratch_dir):
+    # made-up lines: a 20-digit product id, and a 14-digit price
+    columns = "file_name string, line_no bigint, vente_id string, date_vente string, produit_id string, quantite string, prix_unitaire string, canal string"
+    for produit, price, column in (("12345678901234567890", "1.5", "produit_id"), ("7", "12345678901234", "prix_unitaire")):
+        lines = spark.createDataFrame([("f", 1, "1", "2024-03-05", produit, "1", price, "kiosk")], columns)
+        with pytest.raises(constraints.ConstraintViolationError, match=f"{column} range"):
+            loads.run_sales_load(spark, lines, FACT_VENTES.empty(spark), T1, scratch_dir)
+        assert not os.path.exists(f"{scratch_dir}/rejects")
+
+
+def test_second_night_starts_from_the_first_and_a_failed_load_changes_nothing(spark, small_dir, scratch_dir):
+    rows = {(r.night, r.table_name): r for r in loads.warehouse_two_nights(spark, small_dir).collect()}
+    assert len(rows) == 6
+    for name in ("fact_ventes", "dim_clients", "dim_produits"):
+        first, second = rows[1, name], rows[2, name]
+        assert first.updated == 0 and first.total_rows == first.inserted == first.submitted
+        assert second.total_rows == first.total_rows + second.inserted
+    assert rows[2, "dim_clients"].inserted == 0 and rows[1, "fact_ventes"].inserted > 0
+
+    warehouse = f"{scratch_dir}/warehouse"
+    sources = loads.recorded_sources(spark, small_dir)
+    loads.run_warehouse_night(spark, warehouse, sources, T1)
+    before = versions.current(spark, warehouse, FACT_VENTES).count()
+    # a made-up line whose price is out of range
+    bad = sources.sales_lines.limit(1).selectExpr("* except (vente_id, date_vente, quantite, prix_unitaire, canal)", "'1' as vente_id", "'2024-03-05' as date_vente", "'1' as quantite", "'12345678901234' as prix_unitaire", "'kiosk' as canal")
+    with pytest.raises(constraints.ConstraintViolationError):
+        loads.run_warehouse_night(spark, warehouse, replace(sources, sales_lines=bad), T2)
+    assert versions.current(spark, warehouse, FACT_VENTES).count() == before > 0
