@@ -85,6 +85,12 @@ def key_reason(vente_id: Column) -> Column:
     )
 
 
+def oversized_keys(extract: DataFrame) -> int:
+    """Lines whose sale id is a whole number beyond 64 bits, which no key column can hold."""
+    sale = cell(extract, "vente_id")
+    return extract.where(key_reason(sale).isNull() & integer_part(sale).isNull()).count()
+
+
 def keyed_lines(extract: DataFrame) -> DataFrame:
     """Lines with a whole-number sale id, with that id as ``vente_key``."""
     vid = F.col("_vid")

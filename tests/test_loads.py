@@ -218,10 +218,11 @@ def test_upsert_matches_plain_python_on_random_tables(spark):
 
 
 def test_numbers_too_large_stop_the_load(spark, scratch_dir):
-    # made-up lines: a 20-digit product id, and a 14-digit price
+    # made-up lines: a 20-digit sale id, a 20-digit product id, and a 14-digit price
     columns = "file_name string, line_no bigint, vente_id string, date_vente string, produit_id string, quantite string, prix_unitaire string, canal string"
-    for produit, price, column in (("12345678901234567890", "1.5", "produit_id"), ("7", "12345678901234", "prix_unitaire")):
-        lines = spark.createDataFrame([("f", 1, "1", "2024-03-05", produit, "1", price, "kiosk")], columns)
+    long = "12345678901234567890"
+    for sale, produit, price, column in ((long, "7", "1.5", "vente_id"), ("1", long, "1.5", "produit_id"), ("1", "7", "12345678901234", "prix_unitaire")):
+        lines = spark.createDataFrame([("f", 1, sale, "2024-03-05", produit, "1", price, "kiosk")], columns)
         with pytest.raises(constraints.ConstraintViolationError, match=f"{column} range"):
             loads.run_sales_load(spark, lines, FACT_VENTES.empty(spark), T1, scratch_dir)
         assert not os.path.exists(f"{scratch_dir}/rejects")
