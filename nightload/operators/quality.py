@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightload.operators.upsert import run_timestamp
@@ -37,30 +37,19 @@ class QualityCheckError(ValueError):
 def _table_report(name: str, df: DataFrame, columns: list[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in columns]
-    wide = df.agg(*aggs)
-    parts = [
-        wide.select(
+
+    def check(column: str | None, kind: str, observed: str, passed: Column) -> Column:
+        return F.struct(
             F.lit(name).alias("table_name"),
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit("non_empty").alias("check_name"),
-            F.col("_rows").alias("observed"),
-            (F.col("_rows") > 0).alias("passed"),
-        )
-    ]
-    for c in columns:
-        parts.append(
-            wide.select(
-                F.lit(name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.lit("no_nulls").alias("check_name"),
-                F.col(f"_null_{c}").alias("observed"),
-                (F.col(f"_null_{c}") == 0).alias("passed"),
-            )
+            F.lit(column).cast("string").alias("column_name"),
+            F.lit(kind).alias("check_name"),
+            F.col(observed).alias("observed"),
+            passed.alias("passed"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+    checks = [check(None, "non_empty", "_rows", F.col("_rows") > 0)]
+    checks += [check(c, "no_nulls", f"_null_{c}", F.col(f"_null_{c}") == 0) for c in columns]
+    return df.agg(*aggs).select(F.inline(F.array(*checks)))
 
 
 def quality_report(tables: dict[str, DataFrame]) -> DataFrame:

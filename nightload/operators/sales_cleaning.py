@@ -42,6 +42,8 @@ CELL_COLUMNS = [
 ]
 RULE_COLUMNS = ["date_vente", "produit_id", "client_id", "quantite", "prix_unitaire", "canal"]
 ORDER = ["file_name", "line_no"]
+# A sale id, and the digits of one beyond 64 bits ('' for all others).
+SALE_KEY = ["vente_key", "vente_digits"]
 REASONS = [
     "missing_key",
     "bad_key",
@@ -85,29 +87,35 @@ def key_reason(vente_id: Column) -> Column:
     )
 
 
-def oversized_keys(extract: DataFrame) -> int:
-    """Lines whose sale id is a whole number beyond 64 bits, which no key column can hold."""
-    sale = cell(extract, "vente_id")
-    return extract.where(key_reason(sale).isNull() & integer_part(sale).isNull()).count()
+def oversized_keys(firsts: DataFrame) -> int:
+    """Sales whose id is a whole number beyond 64 bits, which no key column can hold."""
+    return firsts.where(F.col("vente_digits") != "").count()
 
 
 def keyed_lines(extract: DataFrame) -> DataFrame:
-    """Lines with a whole-number sale id, with that id as ``vente_key``."""
-    vid = F.col("_vid")
+    """Lines with a whole-number sale id, with that id as ``SALE_KEY``."""
+    vid, whole = F.col("_vid"), F.substring_index("_vid", ".", 1)
+    number = whole.try_cast("bigint")
     return (
         extract.withColumn("_vid", strip_ws(cell(extract, "vente_id")))
         .where(is_whole(vid, True))
-        .withColumn("vente_key", F.substring_index(vid, ".", 1).try_cast("bigint"))
+        .withColumn("vente_key", F.coalesce(number, F.lit(0)))
+        .withColumn("vente_digits", F.when(number.isNull(), F.regexp_replace(whole, r"^\+?(-?)0*", "$1")).otherwise(""))
         .drop("_vid")
     )
 
 
+def sale_id() -> Column:
+    """The sale id of keyed lines; NULL beyond 64 bits, which the constraint checks report."""
+    return F.when(F.col("vente_digits") == "", F.col("vente_key"))
+
+
 def first_lines(extract: DataFrame, copies: bool = False) -> DataFrame:
     """The first line of every sale id, with its ``copies`` count when asked."""
     keyed = keyed_lines(extract)
     return keep_first(
         keyed,
-        key="vente_key",
+        key=SALE_KEY,
         order=ORDER,
         columns=[c for c in ["vente_id", *RULE_COLUMNS] if c in keyed.columns],
         copies="copies" if copies else None,
@@ -196,7 +204,7 @@ def kept_wide(judged: DataFrame) -> DataFrame:
         return F.coalesce(F.col(parsed), F.lit(-1))
 
     return kept.select(
-        F.col("vente_key").alias("vente_id"),
+        sale_id().alias("vente_id"),
         F.col("_date").alias("date_vente"),
         unknown_as_minus_one("_pid", "produit_id").alias("produit_id"),
         unknown_as_minus_one("_cid", "client_id").alias("client_id"),
@@ -225,26 +233,34 @@ def _reason_frame(spark: SparkSession, reasons: list[str]) -> DataFrame:
     return spark.createDataFrame([(r, i) for i, r in enumerate(reasons)], "reason string, _i int")
 
 
-def cleaning_counts(extract: DataFrame) -> DataFrame:
-    """Lines per reason, all nine reasons present.
+def reason_counts(extract: DataFrame, by: list[str]) -> DataFrame:
+    """Lines per reason and columns ``by``, for the reasons that occur.
 
-    Computed from aggregates only: key failures and keyed lines from the
-    lines, the first lines' own verdicts, and duplicates as keyed lines
-    beyond the first of each sale id.
+    Computed from aggregates only, in two scans: every line with a usable sale
+    id first counts as a duplicate, then each first line is taken off the
+    duplicates and added to its own verdict.
     """
-    spark = extract.sparkSession
-    by_key = extract.groupBy(key_reason(cell(extract, "vente_id")).alias("reason")).agg(
-        F.count(F.lit(1)).alias("lines")
+    n = F.count(F.lit(1)).alias("lines")
+    by_key = extract.groupBy(
+        *by, F.coalesce(key_reason(cell(extract, "vente_id")), F.lit("duplicate")).alias("reason")
+    ).agg(n)
+    moved = F.array(
+        F.struct("reason", "lines"), F.struct(F.lit("duplicate").alias("reason"), (-F.col("lines")).alias("lines"))
     )
-    by_verdict = judged_first_lines(extract).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
-    # duplicates = keyed lines - first lines, summed by the final aggregate
-    dups = by_key.where(F.col("reason").isNull()).select(
-        F.lit("duplicate").alias("reason"), F.col("lines")
-    ).unionByName(by_verdict.select(F.lit("duplicate").alias("reason"), (-F.col("lines")).alias("lines")))
-    counts = by_key.where(F.col("reason").isNotNull()).unionByName(by_verdict).unionByName(dups)
+    by_verdict = judged_first_lines(extract).groupBy(*by, "reason").agg(n).select(*by, F.inline(moved))
     return (
-        _reason_frame(spark, REASONS)
-        .join(counts, "reason", "left")
+        by_key.unionByName(by_verdict)
+        .groupBy(*by, "reason")
+        .agg(F.sum("lines").cast("bigint").alias("lines"))
+        .where(F.col("lines") > 0)
+    )
+
+
+def cleaning_counts(extract: DataFrame) -> DataFrame:
+    """Lines per reason, all nine reasons present."""
+    return (
+        _reason_frame(extract.sparkSession, REASONS)
+        .join(reason_counts(extract, []), "reason", "left")
         .groupBy("reason", "_i")
         .agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"))
         .orderBy("_i")
@@ -261,20 +277,17 @@ def line_reasons(extract: DataFrame, judged: DataFrame | None = None) -> DataFra
     and no NULL key enters the join.
     """
     judged = (judged if judged is not None else judged_first_lines(extract)).select(
-        "vente_key", *ORDER, F.col("reason").alias("_verdict")
+        *SALE_KEY, *ORDER, F.col("reason").alias("_verdict")
     )
     tagged = with_cells(extract, ["vente_id", *RULE_COLUMNS]).withColumn(
         "_key_reason", key_reason(F.col("vente_id"))
     )
-    keyless = tagged.where(F.col("_key_reason").isNotNull()).select(
-        "*", F.lit(None).cast("bigint").alias("vente_key"), F.col("_key_reason").alias("reason")
-    )
+    keyless = tagged.where(F.col("_key_reason").isNotNull()).withColumn("reason", F.col("_key_reason"))
     keyed = (
-        tagged.where(F.col("_key_reason").isNull())
-        .withColumn("vente_key", integer_part(F.col("vente_id")))
-        .join(judged, ["vente_key", *ORDER], "left")
+        keyed_lines(tagged)
+        .join(judged, [*SALE_KEY, *ORDER], "left")
         .withColumn("reason", F.coalesce(F.col("_verdict"), F.lit("duplicate")))
-        .drop("_verdict")
+        .drop("_verdict", *SALE_KEY)
     )
     return keyless.unionByName(keyed).drop("_key_reason")
 

@@ -8,10 +8,10 @@ location and switch to it only once the write succeeded, so a failed or
 repeated run never damages the current table (Parquet has no MERGE, and
 overwriting a path the plan reads would destroy it).
 
-Plan: the target is never shuffled when the batch's keys are provably
-small.  Its untouched rows come from an anti join against the broadcast
-batch keys and the first-load times of updated keys from a semi join
-against them, both map-side; only batch-sized data meets in a shuffle.
+Plan: untouched rows come from an anti join of the target against the
+batch's keys, and the first-load times of updated keys from a semi join.
+Where Spark measures the keys to be small it broadcasts them, and the target
+is not shuffled.
 """
 
 from __future__ import annotations
@@ -54,22 +54,26 @@ def upsert(
     target: DataFrame,
     batch: DataFrame,
     spec: TableSpec,
-    run_time: dt.datetime,
+    run_time: dt.datetime | None,
 ) -> DataFrame:
-    """The new table: ``target`` with ``batch`` applied on ``spec.key`` at ``run_time``."""
+    """The new table: ``target`` with ``batch`` applied on ``spec.key`` at ``run_time``.
+
+    Without a run time, each batch row brings its own modification time.
+    """
     key = spec.key
     first_load, modified = spec.audit
-    ts = run_timestamp(run_time)
-    business = [c for c in spec.business_columns]
-    rows = spec.conform(batch).select(*business)
+    if run_time is not None:
+        batch = batch.withColumn(modified, run_timestamp(run_time))
+    business = spec.business_columns
+    rows = spec.conform(batch).select(*business, modified)
     keys = rows.select(key)
     current = spec.conform(target)
     untouched = current.join(keys, key, "left_anti")
     loaded = current.select(key, first_load).join(keys, key, "left_semi")
     applied = rows.join(loaded, key, "left").select(
         *business,
-        F.coalesce(F.col(first_load), ts).alias(first_load),
-        ts.alias(modified),
+        F.coalesce(first_load, modified).alias(first_load),
+        modified,
     )
     return spec.conform(untouched.unionByName(applied))
 

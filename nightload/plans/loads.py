@@ -135,11 +135,11 @@ def run_sales_load(
     the load instead of being quarantined.
     """
     lines = sc.sales_extract(raw_lines)
-    if oversized := sc.oversized_keys(lines):
-        raise constraints.ConstraintViolationError([f"fact_ventes.vente_id range: {oversized} rows"])
     judged_path = f"{out_dir}/_staging/judged_sales"
     sc.judged_first_lines(lines).write.mode("overwrite").parquet(judged_path)
     judged = spark.read.parquet(judged_path)
+    if oversized := sc.oversized_keys(judged):
+        raise constraints.ConstraintViolationError([f"fact_ventes.vente_id range: {oversized} rows"])
     if strict:
         bad = (
             sc.sales_rejects(lines, judged)

@@ -7,7 +7,7 @@ file name and line number, every cell as text), as produced by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightload.functions.dates import iso_text, parse_mixed_date
@@ -87,7 +87,7 @@ def sales_dedup_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first line of each sale id in file and line order, whatever its content."""
     firsts = sc.with_cells(sc.first_lines(extract(spark, base_dir), copies=True), sc.RULE_COLUMNS)
     return firsts.select(
-        F.col("vente_key").alias("vente_id"),
+        sc.sale_id().alias("vente_id"),
         "file_name",
         "line_no",
         "copies",
@@ -355,7 +355,7 @@ def sale_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     keyed = sc.keyed_lines(lines)
     version = F.struct(*[F.col(c) for c in sc.RULE_COLUMNS])
     groups = (
-        keyed.groupBy("vente_key")
+        keyed.groupBy(*sc.SALE_KEY)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.countDistinct(version).alias("versions"),
@@ -365,10 +365,10 @@ def sale_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     kept = sc.judged_first_lines(lines).where(F.col("reason") == "kept").select(
-        "vente_key", F.lit(True).alias("_kept")
+        *sc.SALE_KEY, F.lit(True).alias("_kept")
     )
-    return groups.join(kept, "vente_key", "left").select(
-        F.col("vente_key").alias("vente_id"),
+    return groups.join(kept, sc.SALE_KEY, "left").select(
+        sc.sale_id().alias("vente_id"),
         "copies",
         "versions",
         F.col("_first.file_name").alias("first_file"),
@@ -466,39 +466,10 @@ GROUP BY c.produit_id, p.prix_catalogue
 
 
 def reject_rate_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per daily file and reason, its lines and their share of the file.
-
-    Built from aggregates only: key failures per file from the lines, the
-    first lines' verdicts per file, and duplicates as a file's keyed lines
-    beyond its first lines.
-    """
-    lines = extract(spark, base_dir)
-    by_key = lines.groupBy("file_name", sc.key_reason(F.col("vente_id")).alias("reason")).agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    by_verdict = sc.judged_first_lines(lines).groupBy("file_name", "reason").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
-    keyed = by_key.where(F.col("reason").isNull()).select("file_name", F.col("lines").alias("_keyed"))
-    firsts = by_verdict.groupBy("file_name").agg(F.sum("lines").alias("_firsts"))
-    dups = keyed.join(firsts, "file_name", "left").select(
-        "file_name",
-        F.lit("duplicate").alias("reason"),
-        (F.col("_keyed") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("lines"),
-    )
-    counts = (
-        by_key.where(F.col("reason").isNotNull())
-        .unionByName(by_verdict)
-        .unionByName(dups)
-        .where(F.col("lines") > 0)
-    )
-    totals = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_total"))
-    return counts.join(totals, "file_name").select(
-        "file_name",
-        "reason",
-        F.col("lines").cast("bigint").alias("lines"),
-        (F.col("lines") / F.col("_total")).cast("double").alias("share"),
-    )
+    """Per daily file and reason, its lines and their share of the file."""
+    counts = sc.reason_counts(extract(spark, base_dir), ["file_name"])
+    total = F.sum("lines").over(Window.partitionBy("file_name"))
+    return counts.withColumn("share", (F.col("lines") / total).cast("double"))
 
 
 REJECT_RATE_BY_FILE_SQL = f"""

@@ -61,8 +61,12 @@ def chosen_responses(log: DataFrame) -> DataFrame:
 
 def parsed_pages(log: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Chosen responses with their body parsed once: items, body page, total pages."""
-    parsed = chosen_responses(log).select(
-        "endpoint", "page", "ok_attempt", F.from_json("body", PAGE_SCHEMA).alias("p")
+    # The parser stops after the first value, so text behind the object would go
+    # unseen.  Read as a list that a marker ends, such a body breaks the list.
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit(',{"page":"end"}]')), T.ArrayType(PAGE_SCHEMA))
+    alone = (F.size("listed") == 2) & (F.get("listed", F.lit(1))["page"] == "end")
+    parsed = chosen_responses(log).select("endpoint", "page", "ok_attempt", listed.alias("listed")).select(
+        "endpoint", "page", "ok_attempt", F.when(alone, F.get("listed", F.lit(0))).alias("p")
     ).select(
         "endpoint",
         "page",

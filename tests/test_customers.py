@@ -149,3 +149,12 @@ def test_a_malformed_item_costs_itself_only(spark):
     assert [(r["valid"], r["items"]) for r in check.collect()] == [(True, 3)]
     assert [(r["pos"], r["id"]) for r in recs.orderBy("pos").collect()] == [(1, "1"), (2, None), (3, "3")]
     assert cc.clean_customers(recs).count() == 2
+
+
+@pytest.mark.parametrize("tail", [" trailing", "}", "]", ', {"page": 1}', " {}"])
+def test_text_behind_the_object_makes_a_body_invalid(spark, tail):
+    body = json.dumps({"items": [_item(1)], "page": 1})
+    check, _ = _records(spark, [(1, 1, 200, None, body + tail)])
+    assert [r["valid"] for r in check.collect()] == [False]
+    check, _ = _records(spark, [(1, 1, 200, None, f" {body}\n")])
+    assert [r["valid"] for r in check.collect()] == [True]
