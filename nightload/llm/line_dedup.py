@@ -12,11 +12,11 @@ near-equal ones agree everywhere outside ``edits`` short pieces.  What agrees
 so is compared by a banded edit distance that gives up beyond ``edits``.
 
 The first line in (document, line) order stays; a line goes if an equal or
-near-equal one stands before it.  Lines under ``min_chars`` characters
-always stay: one edit makes another word of them.
+near-equal one stands before it.  Lines under ``min_chars`` characters go for
+equal ones only: one edit makes another word of them.
 
 Defined results: null texts have no lines and stay null; lines are cut at
-``\\n`` only; a document that loses all its lines keeps an empty text.  Other
+``\\n`` only; lines of nothing but white space always stay; a document that loses all its lines keeps an empty text.  Other
 columns pass through.  Everything runs as DataFrame expressions.
 """
 
@@ -72,9 +72,10 @@ def outside_keys(line: Column, edits: int, probing: bool) -> Column:
 
 
 def distinct_lines(documents: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``line_id, copies, id, n, keys``: each line's first place and its segment keys."""
-    first = F.min(F.struct("id", "n", segment_keys(F.col("line"), edits).alias("keys"))).alias("first")
-    return lines_of(documents, min_chars).groupBy("line_id").agg(F.count("*").alias("copies"), first).select("line_id", "copies", "first.*")
+    """``line_id, copies, id, n, keys``: each line's first place and, if it is long enough for near-equal ones, its segment keys."""
+    keys = F.when(F.length("line") >= min_chars, segment_keys(F.col("line"), edits))
+    first = F.min(F.struct("id", "n", keys.alias("keys"))).alias("first")
+    return lines_of(documents).groupBy("line_id").agg(F.count("*").alias("copies"), first).select("line_id", "copies", "first.*")
 
 
 def line_id(line: str) -> Column:
@@ -82,9 +83,9 @@ def line_id(line: str) -> Column:
     return F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit(1), line).alias("b")).alias("line_id")
 
 
-def lines_of(documents: DataFrame, min_chars: int) -> DataFrame:
-    """``id, n, line, line_id`` of every line that is long enough."""
-    lines = documents.select("id", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(F.length("line") >= min_chars)
+def lines_of(documents: DataFrame) -> DataFrame:
+    """``id, n, line, line_id`` of every line that is not blank."""
+    lines = documents.select("id", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(F.col("line").rlike(r"\S"))
     return lines.select("*", line_id("line"))
 
 
@@ -111,12 +112,15 @@ def near_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_chars: int = 40, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without repeated lines; ``n_lines`` and ``n_dropped`` are added."""
+    """The documents without repeated lines; ``n_lines`` and ``n_dropped`` are added.
+
+    Equal lines are repeated at any length, near-equal ones from ``min_chars`` characters on.
+    """
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     lines = staged(distinct_lines(texts, edits, min_chars), "distinct-lines")
     near = near_lines(texts, lines, edits).withColumn("near", F.lit(True))
     repeated = lines.select("line_id", "copies", F.struct("id", "n").alias("first")).join(near, "line_id", "left").where("copies > 1 or near")
-    places = lines_of(texts, min_chars).select("line_id", "id", "n").join(repeated, "line_id").where("near or first != struct(id, n)")
+    places = lines_of(texts).select("line_id", "id", "n").join(repeated, "line_id").where("near or first != struct(id, n)")
     dropped = places.groupBy("id").agg(F.collect_set("n").alias("_dropped")).withColumnRenamed("id", "_id")
 
     split = F.split(F.col(text), "\n")

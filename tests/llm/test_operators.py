@@ -136,11 +136,17 @@ def test_lines_within_an_edit_stay_in_the_first_place_only(spark, odd, none):
     rows += [(33, line.replace("many", "mono"), "", "")]
     for edits, last in ((1, rows[3][1]), (2, "")):
         found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(odd.unionByName(spark.createDataFrame(rows, DOCUMENTS)), edits).collect()}
-        assert found[30] == rows[0][1] and found[31] == "short" and found[32] == "" and found[33] == last
+        assert found[30] == rows[0][1] and found[31] == "" and found[32] == "" and found[33] == last
         assert found[0] is None and found[5] == prose(1, 300) and found[6] == ""
     assert line_dedup.drop_repeated_lines(none).count() == 0
 
 
+def test_equal_lines_go_at_any_length_and_blank_ones_stay(spark):
+    rows = [(1, "All rights reserved.\n\n}\n \t\nAll rights reserved", "", ""), (2, "}\n\nAll rights reserved.\n \t\nnew", "", "")]
+    found = {r.doc_id: (r.text, r.n_dropped) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("\n \t\nnew", 2)}
+
+
 def test_benchmark_items_are_found_in_context(spark, odd, none):
     items = spark.createDataFrame([(1, prose(9, 30)), (2, prose(10, 20)), (3, None), (4, "")], "item_id long, text string")
     rows = [(40, f"{prose(11, 25)}\n{prose(9, 30).upper()} {prose(12, 5)}", "", ""), (41, prose(9, 12), "", "")]
