@@ -29,9 +29,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one of the smallest id, of each group of near duplicates."""
+    """Keep one document, the one of the smallest id, of each group of near duplicates; those without an id stay."""
     first = near_duplicates.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first.hint("merge"), "doc_id", "left_semi")
+    return docs.join(first.hint("merge"), "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

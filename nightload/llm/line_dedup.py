@@ -16,8 +16,10 @@ near-equal one stands before it.  Lines under ``min_chars`` characters go for
 equal ones only: one edit makes another word of them.
 
 Defined results: null texts have no lines and stay null; lines are cut at
-``\\n`` only; lines of nothing but white space always stay; a document that loses all its lines keeps an empty text.  Other
-columns pass through.  Everything runs as DataFrame expressions.
+``\\n`` only; lines of nothing but white space always stay; so do all lines of
+a document without an id, and no other line goes because of them; a document
+that loses all its lines keeps an empty text.  Other columns pass through.
+Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -84,8 +86,8 @@ def line_id(line: str) -> Column:
 
 
 def lines_of(documents: DataFrame) -> DataFrame:
-    """``id, n, line, line_id`` of every line that is not blank."""
-    lines = documents.select("id", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(F.col("line").rlike(r"\S"))
+    """``id, n, line, line_id`` of every line that is not blank, in documents with an id."""
+    lines = documents.where("id is not null").select("id", F.posexplode(F.split("text", "\n")).alias("n", "line")).where(F.col("line").rlike(r"\S"))
     return lines.select("*", line_id("line"))
 
 

@@ -16,7 +16,8 @@ member that it links, never all pairs.
 
 Defined results: texts without words are linked with nothing and form a
 component of their own; shorter texts than a shingle are one shingle; the
-smallest id names a component.
+smallest id names a component.  A row without an id can't be named: it is
+linked with nothing, has no component, and is kept.
 """
 
 from __future__ import annotations
@@ -167,9 +168,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, id:
     """
     texts = documents.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = staged(signatures(texts, words).select("id", "sketch.*"), "sketches")
-    classes = staged(
-        sketches.where("n > 0").groupBy("digest").agg(F.min(F.struct("id", "n", "signature")).alias("first")).select("digest", "first.*"), "classes"
-    )
+    first = F.min(F.struct("id", "n", "signature")).alias("first")
+    with_id = sketches.where("n > 0 and id is not null")
+    classes = staged(with_id.groupBy("digest").agg(first).select("digest", "first.*"), "classes")
 
     least = matches_for(percent / 100)
     coordinate = F.explode(F.sequence(F.lit(0), F.lit(COORDINATES - 1)))
@@ -193,11 +194,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, id:
 
     named = classes.select("digest", "id").join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
     return sketches.join(named, "digest", "left").select(
-        F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
+        F.col("id").alias(id), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")
     )
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of documents that share 85 % of their three-word shingles; the smallest id is kept."""
     found = near_duplicates(read_table(spark, base_dir, "documents"), words=3, percent=85)
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from nightload.llm import (
     bpe,
     chat,
@@ -95,6 +96,18 @@ def test_near_duplicates_match_all_pairs(spark, odd, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_documents_without_an_id_stay_and_spoil_no_others(spark):
+    text = f"{prose(21, 40)}\n{prose(22, 40)}"
+    rows = [(None, text, 0), (None, text, 0), (7, text, 0), (8, text, 0), (9, prose(23, 40), 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    found = near_duplicates.near_duplicates(docs, 3, 85).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (7, 7), (8, 7), (9, 9)]
+    near = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in near) == [(0, text), (0, text), (7, text), (9, rows[4][1])]
+    lines = corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in lines) == [(0, text), (0, text), (7, text), (9, rows[4][1])]
+
+
 def test_repeated_passages_match_a_plain_count(spark, odd, none):
     shared = prose(4, 50)
     rows = [(20, f"{prose(5, 40)} {shared} {prose(6, 9)}", "", ""), (21, f"{shared}\n{shared}", "", ""), (22, prose(7, 34), "", ""), (23, prose(7, 34), "", "")]
