@@ -3,8 +3,11 @@
 Windows as long as an item get a SimHash fingerprint of their five-word
 shingles.  Fingerprints within ``RADIUS`` bits of an item's agree with it in
 one of eight bytes up to ``RADIUS // 8`` bits, so a table of each byte's
-neighbours finds them all.  The weighted Jaccard similarity of the shingles
-then decides; a shingle that several items share weighs less.
+neighbours finds them all.  The Jaccard similarity of the shingles then
+decides, once with a lower weight for shingles that several item texts share
+and once with equal weights; the higher one counts.  So an item is found by what is its
+own, and a near copy of it also if most of its text stands in other items too.
+Each of the two has its own fingerprints.
 
 A window can only be similar to an item if they share a shingle, so windows
 are laid where the document has a shingle of an item, aligned with it.
@@ -58,31 +61,33 @@ class Benchmark:
         for n, item in enumerate(self.items):
             for at, shingle in enumerate(item.shingles.tolist()):
                 self.places.setdefault(shingle, []).append((n, at))
-        self.weight = {s: 1 / len({n for n, _ in p}) for s, p in self.places.items()}
+        same = [item.shingles.tobytes() for item in self.items]
+        self.weight = {s: 1 / len({same[n] for n, _ in p}) for s, p in self.places.items()}
         known = np.fromiter(self.places, np.uint64, len(self.places))
         self.maybe = np.zeros(int(FILTER_BITS) + 1, bool)
         self.maybe[known & FILTER_BITS] = True
         flips = [sum(1 << b for b in c) for k in range(RADIUS // 8 + 1) for c in combinations(range(8), k)]
-        self.near: dict[tuple[int, int], list[int]] = {}
-        self.prints = [self.fingerprint(item.shingles) for item in self.items]
-        for n, own in enumerate(self.prints):
-            for block, byte in enumerate(own.to_bytes(8, "little")):
-                for flip in flips:
-                    self.near.setdefault((block, byte ^ flip), []).append(n)
+        self.near: dict[tuple[int, int, int], list[int]] = {}
+        self.prints = [self.fingerprints(item.shingles) for item in self.items]
+        for n, both in enumerate(self.prints):
+            for kind, own in enumerate(both):
+                for block, byte in enumerate(own.to_bytes(8, "little")):
+                    for flip in flips:
+                        self.near.setdefault((kind, block, byte ^ flip), []).append(n)
 
     def weights(self, shingles: np.ndarray) -> np.ndarray:
         return np.array([self.weight.get(s, 1.0) for s in shingles.tolist()])
 
-    def fingerprint(self, shingles: np.ndarray) -> int:
-        """Each bit is the weighted majority of that bit over the distinct shingles."""
+    def fingerprints(self, shingles: np.ndarray) -> list[int]:
+        """Each bit is the majority of that bit over the distinct shingles, first by weight, then by number."""
         shingles = np.unique(shingles)
         bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        votes = self.weights(shingles) @ (bits * 2.0 - 1.0)
-        return int.from_bytes(np.packbits(votes > 0, bitorder="little").tobytes(), "little")
+        votes = np.stack([self.weights(shingles), np.ones(len(shingles))]) @ (bits * 2.0 - 1.0)
+        return [int.from_bytes(np.packbits(v > 0, bitorder="little").tobytes(), "little") for v in votes]
 
     def similarity(self, a: np.ndarray, b: np.ndarray) -> float:
         both, either = np.intersect1d(a, b), np.union1d(a, b)
-        return float(self.weights(both).sum() / self.weights(either).sum())
+        return float(max(self.weights(both).sum() / self.weights(either).sum(), len(both) / len(either)))
 
     def found_in(self, text: bytes, least: float) -> list[dict]:
         words = Words(text.lower())
@@ -96,11 +101,15 @@ class Benchmark:
         best: dict[int, dict] = {}
         for size, start in sorted(windows):
             own = runs[start : start + max(1, size - SHINGLE + 1)]
-            print_ = self.fingerprint(own)
-            near = {n for block, byte in enumerate(print_.to_bytes(8, "little")) for n in self.near.get((block, byte), ())}
+            prints = self.fingerprints(own)
+            near = {
+                n
+                for kind, print_ in enumerate(prints)
+                for block, byte in enumerate(print_.to_bytes(8, "little"))
+                for n in self.near.get((kind, block, byte), ())
+                if (self.prints[n][kind] ^ print_).bit_count() <= RADIUS
+            }
             for n in near:
-                if (self.prints[n] ^ print_).bit_count() > RADIUS:
-                    continue
                 item, similarity = self.items[n], self.similarity(own, self.items[n].shingles)
                 if similarity >= least and (item.item_id not in best or similarity > best[item.item_id]["similarity"]):
                     best[item.item_id] = {"item_id": item.item_id, "start": start, "words": min(size, len(words)), "similarity": similarity}

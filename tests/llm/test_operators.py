@@ -170,6 +170,17 @@ def test_benchmark_items_are_found_in_context(spark, odd, none):
     assert none.select(decontamination.passages("text", items.limit(0))).count() == 0
 
 
+def test_near_copies_of_items_with_shared_text_are_found():
+    passage = prose(30, 60).split()
+    questions = [" ".join([*passage, *prose(31 + n, 10).split()]).encode() for n in range(5)]
+    copy = questions[2].replace(passage[30].encode(), b"another")
+    found = decontamination.Benchmark([*enumerate(questions)]).found_in(copy, 0.8)
+    assert [(f["item_id"], round(f["similarity"], 2)) for f in found] == [(2, 0.86)]
+    # the same question in several rows weighs like one
+    rows = decontamination.Benchmark([(n, questions[0]) for n in range(5)])
+    assert set(rows.weight.values()) == {1.0}
+
+
 def test_licences_by_their_likest_template(spark, odd, none):
     text = "intro\nReleased under the MIT license\nThis work is licensed under the GNU General Public License, version 3.\nlicensed"
     found = licences.find_licences(odd.unionByName(spark.createDataFrame([(50, text, "", "")], DOCUMENTS))).collect()
