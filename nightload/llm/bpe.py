@@ -38,7 +38,7 @@ from nightload.sources.tables import read_table
 #: How byte-level tokenizers cut a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Encoded pieces and judged pairs remembered by one Python worker, at most.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -221,6 +221,24 @@ def decode(df: DataFrame, tokenizer_json: str, token_ids: str = "token_ids", out
     return df.withColumn(output, text(F.col(token_ids)))
 
 
+def encode_and_decode(df: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
+    """Add ``coded``: the packed ``token_ids`` of a text column and the text ``decoded`` from them.
+
+    Both come from one Python worker, which holds the vocabulary once.
+    """
+    vocabulary = df.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    @F.arrow_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = codec(vocabulary.value)
+        for batch in batches:
+            packed = [own.encode(t.as_py() or "") for t in batch]
+            columns = pa.array(packed, pa.binary()), pa.array([own.decode(p) for p in packed], pa.string())
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    return df.withColumn("coded", both(F.col(text)))
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file beside the application.
 
@@ -235,9 +253,9 @@ def encoded_documents(spark: SparkSession, base_dir: str, tokenizer: str | None
     """Token count and digests of the ids and of the decoded text of every document."""
     vocabulary = read_tokenizer(tokenizer)
     documents = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return decode(encode(documents, vocabulary), vocabulary).select(
+    return encode_and_decode(documents, vocabulary).select(
         "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("coded.token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
