@@ -43,9 +43,9 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     vocabulary = bpe.read_tokenizer()
     texts = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    coded = bpe.decode(bpe.encode(texts, vocabulary), vocabulary)
-    return coded.select(
-        "doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", (F.col("decoded") == F.col("text")).alias("intact")
+    ids = F.col("coded.token_ids")
+    return bpe.encode_and_decode(texts, vocabulary).select(
+        "doc_id", "lang", "source", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), ids, (F.col("coded.decoded") == F.col("text")).alias("intact")
     )
 
 
