@@ -33,7 +33,9 @@ from nightload.llm.bpe import PIECES, byte_letters
 from nightload.sources.tables import read_table
 
 #: Pre-tokens remembered by one Python worker, at most, and their longest length.
-REMEMBERED, SHORT = 100_000, 50
+REMEMBERED, SHORT = 250_000, 50
+#: A byte that no UTF-8 text holds; it stands between pre-tokens encoded together.
+SEPARATOR = b"\xff"
 
 
 def varint(n: int) -> bytes:
@@ -80,31 +82,39 @@ def piece_model(tokens: list[bytes]) -> bytes:
     return b"".join([*out, message(2, trainer), message(3, identity)])
 
 
-class PieceCodec(dict):
-    """Encoder and decoder of one rank file; as a dict, pre-token -> packed ids."""
+class PieceCodec:
+    """Encoder and decoder of one rank file."""
 
     def __init__(self, ranks: bytes, pattern: regex.Pattern = PIECES):
-        super().__init__()
+        #: Packed ids of pre-tokens met before.
+        self.known: dict[str, bytes] = {}
         self.tokens = read_ranks(ranks)
         self.split = pattern.findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=piece_model(self.tokens))
-        self.letters = {b: c for c, b in byte_letters().items()}
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.model.encode(word.encode().decode("latin-1").translate(self.letters))
-        packed = np.array(ids, "<i4").tobytes()
-        if len(word) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = packed
-        return packed
+        self.letters = {b: c for c, b in byte_letters().items()} | {SEPARATOR[0]: "\n"}
 
     def encode(self, text: str | None) -> bytes:
         """The packed ids of a text, four bytes each."""
-        return b"".join(map(self.__getitem__, self.split(text or "")))
+        words, known = self.split(text or ""), self.known
+        new = [*{*words}.difference(known)]
+        if new:
+            # one call for all: no merge joins them across a letter that the model doesn't know
+            shown = SEPARATOR.join(map(str.encode, new)).decode("latin-1").translate(self.letters)
+            ids = np.array(self.model.encode(shown), "<i4")
+            ends = 4 * np.append(np.flatnonzero(ids == len(self.tokens)), len(ids))
+            packed = ids.tobytes()
+            known.update(zip(new, map(packed.__getitem__, map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist())), strict=True))
+        packed = b"".join(map(known.__getitem__, words))
+        if len(known) > REMEMBERED:
+            known.clear()
+        for word in new:
+            if len(word) > SHORT:
+                known.pop(word, None)
+        return packed
 
-    def decode(self, ids: list[int] | np.ndarray) -> bytes:
-        return b"".join([self.tokens[i] for i in ids if 0 <= i < len(self.tokens)])
+    def decode(self, ids: np.ndarray) -> bytes:
+        known = ids[(ids >= 0) & (ids < len(self.tokens))]
+        return b"".join(map(self.tokens.__getitem__, known.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -130,7 +140,7 @@ def _coder(df: DataFrame, ranks: bytes, column: Column, kind: str) -> Column:
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
         own = piece_codec(shared.value)
-        return pa.array([own.decode(ids.as_py() or []) for ids in lists], pa.binary())
+        return pa.array([own.decode(np.array(ids.as_py() or [], int)) for ids in lists], pa.binary())
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def both(texts: pa.Array) -> pa.Array:
