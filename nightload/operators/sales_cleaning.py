@@ -87,9 +87,9 @@ def key_reason(vente_id: Column) -> Column:
     )
 
 
-def oversized_keys(firsts: DataFrame) -> int:
-    """Sales whose id is a whole number beyond 64 bits, which no key column can hold."""
-    return firsts.where(F.col("vente_digits") != "").count()
+def oversized_keys(judged: DataFrame) -> int:
+    """Kept sales whose id is a whole number beyond 64 bits, which no key column can hold."""
+    return judged.where((F.col("vente_digits") != "") & (F.col("reason") == "kept")).count()
 
 
 def keyed_lines(extract: DataFrame) -> DataFrame:
@@ -110,13 +110,16 @@ def sale_id() -> Column:
     return F.when(F.col("vente_digits") == "", F.col("vente_key"))
 
 
-def first_lines(extract: DataFrame, copies: bool = False) -> DataFrame:
-    """The first line of every sale id, with its ``copies`` count when asked."""
+def first_lines(extract: DataFrame, copies: bool = False, per_file: bool = False) -> DataFrame:
+    """The first line of every sale id, with its ``copies`` count when asked.
+
+    ``per_file`` looks at each file on its own.
+    """
     keyed = keyed_lines(extract)
     return keep_first(
         keyed,
-        key=SALE_KEY,
-        order=ORDER,
+        key=["file_name", *SALE_KEY] if per_file else SALE_KEY,
+        order=ORDER[1:] if per_file else ORDER,
         columns=[c for c in ["vente_id", *RULE_COLUMNS] if c in keyed.columns],
         copies="copies" if copies else None,
     )
@@ -135,7 +138,8 @@ def parsed_cells(df: DataFrame) -> DataFrame:
         *df.columns,
         parse_mixed_date(cell(df, "date_vente")).alias("_date"),
         is_whole(F.col("_q"), True).alias("_qty_whole"),
-        integer_part(F.col("_q"), True).alias("_qty"),
+        # a negative number stays negative beyond 64 bits
+        F.coalesce(integer_part(F.col("_q"), True), F.when(F.col("_q").startswith("-"), -1)).alias("_qty"),
         or_largest(parse_decimal(F.col("_p"), 27, stripped=True), F.col("_p"), 27, 8).alias("_price"),
         *[
             or_largest(F.substring_index(c, ".", 1).try_cast("decimal(20,0)"), F.col(c), 20).alias(parsed)
@@ -178,9 +182,9 @@ def judge(firsts: DataFrame) -> DataFrame:
     return parsed_cells(firsts).withColumn("reason", validation_reason(present))
 
 
-def judged_first_lines(extract: DataFrame, copies: bool = False) -> DataFrame:
-    """First lines of the extract with their verdicts."""
-    return judge(first_lines(extract, copies))
+def judged_first_lines(extract: DataFrame, copies: bool = False, per_file: bool = False) -> DataFrame:
+    """First lines of the extract, or of each of its files, with their verdicts."""
+    return judge(first_lines(extract, copies, per_file))
 
 
 def clean_sales_wide(extract: DataFrame) -> DataFrame:
