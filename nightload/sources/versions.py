@@ -30,10 +30,16 @@ def _latest(spark: SparkSession, warehouse: str, name: str):
     return entries.agg(F.max("version").alias("version"), F.max_by("path", "version").alias("path")).first()
 
 
+def current_or_none(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame | None:
+    """The current version of a table, or None before its first load."""
+    path = _latest(spark, warehouse, spec.name).path
+    return spec.conform(spark.read.parquet(path)) if path else None
+
+
 def current(spark: SparkSession, warehouse: str, spec: TableSpec) -> DataFrame:
     """The current version of a table, or an empty table before its first load."""
-    path = _latest(spark, warehouse, spec.name).path
-    return spec.conform(spark.read.parquet(path)) if path else spec.empty(spark)
+    table = current_or_none(spark, warehouse, spec)
+    return spec.empty(spark) if table is None else table
 
 
 def make_current(spark: SparkSession, warehouse: str, name: str, path: str) -> None:
