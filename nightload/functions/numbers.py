@@ -50,6 +50,17 @@ def integer_part(c: Column, stripped: bool = False) -> Column:
     return F.when(is_numeric(s, True), F.substring_index(s, ".", 1).try_cast("bigint"))
 
 
+def integer_key(c: Column, stripped: bool = False) -> tuple[Column, Column]:
+    """A key for numeric text of any size: its whole part as bigint, and its digits where that is too small.
+
+    The digits are '' for numbers of 64 bits; for larger ones the first part is 0.
+    """
+    whole = F.substring_index(_stripped(c, stripped), ".", 1)
+    number = whole.try_cast("bigint")
+    digits = F.when(number.isNull(), F.regexp_replace(whole, r"^\+?(-?)0*", "$1")).otherwise("")
+    return F.coalesce(number, F.lit(0)), digits
+
+
 def parse_decimal(c: Column, precision: int = 20, scale: int = 8, stripped: bool = False) -> Column:
     """The exact decimal value of numeric text, NULL for anything else."""
     s = _stripped(c, stripped)

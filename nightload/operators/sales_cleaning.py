@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightload.functions.dates import parse_mixed_date
-from nightload.functions.numbers import integer_part, is_numeric, is_whole, or_largest, parse_decimal, strip_ws
+from nightload.functions.numbers import integer_key, integer_part, is_numeric, is_whole, or_largest, parse_decimal, strip_ws
 from nightload.functions.text import first_chars
 from nightload.functions.tokens import NULL_TOKENS, null_if_token
 from nightload.operators.dedup import keep_first
@@ -94,13 +94,12 @@ def oversized_keys(judged: DataFrame) -> int:
 
 def keyed_lines(extract: DataFrame) -> DataFrame:
     """Lines with a whole-number sale id, with that id as ``SALE_KEY``."""
-    vid, whole = F.col("_vid"), F.substring_index("_vid", ".", 1)
-    number = whole.try_cast("bigint")
+    vid = F.col("_vid")
+    number, digits = integer_key(vid, True)
     return (
         extract.withColumn("_vid", strip_ws(cell(extract, "vente_id")))
         .where(is_whole(vid, True))
-        .withColumn("vente_key", F.coalesce(number, F.lit(0)))
-        .withColumn("vente_digits", F.when(number.isNull(), F.regexp_replace(whole, r"^\+?(-?)0*", "$1")).otherwise(""))
+        .withColumns({"vente_key": number, "vente_digits": digits})
         .drop("_vid")
     )
 

@@ -44,6 +44,7 @@ def run_clients_history(spark: SparkSession, warehouse: str, dimension: DataFram
     if history is None:
         history = HISTORY.conform(dimension.withColumnRenamed("date_chargement", "valid_from"))
     path = f"{versions.new_run(warehouse, run_time)}/{HISTORY.name}"
+    batch = batch.withColumn("client_id", F.col("client_id").cast("bigint"))
     merge_versions(history, batch, DIM_CLIENTS.key, ATTRIBUTES, run_time).write.parquet(path)
     versions.make_current(spark, warehouse, HISTORY.name, path)
     return path
@@ -51,7 +52,7 @@ def run_clients_history(spark: SparkSession, warehouse: str, dimension: DataFram
 
 def dim_clients_history(spark: SparkSession, base_dir: str, run_time: dt.datetime = CUSTOMERS_RUN_TIME) -> DataFrame:
     """The versions of every customer after tonight's batch, the first history being the current dimension."""
-    batch = cc.clean_customers(customers.api_records(spark, base_dir))
+    batch = cc.clean_customers_wide(customers.api_records(spark, base_dir))
     dimension = read_table(spark, base_dir, "dim_clients")
     return spark.read.parquet(run_clients_history(spark, work_dir(spark, "clients-history"), dimension, batch, run_time))
 

@@ -21,9 +21,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -33,6 +33,8 @@ from nightload.operators import sales_cleaning as sc
 from nightload.operators import stock_rollup as rollup
 from nightload.plans import customers
 from nightload.plans import sql_rules as q
+from nightload.plans.products import PRODUCT_STOCK_EXTRACT_SQL
+from nightload.plans.sales import SALES_CLEANING_COUNTS_SQL
 from nightload.schema import DIM_CLIENTS, DIM_PRODUITS, FACT_VENTES, SPECS, TableSpec
 from nightload.session import checkpoint_dir, work_dir
 from nightload.sources import api_pages as api
@@ -72,9 +74,19 @@ CLIENT_CHANGE_COLUMNS = [
 
 @dataclass(frozen=True)
 class LoadResult:
+    """What a load wrote, and its counts, taken while it wrote.
+
+    ``removed`` counts the rejected rows by reason; ``read`` is the number of
+    source rows; a batch key is ``inserted`` if the table lacked it.
+    """
+
     table: str
     submitted: int
     rejects: str | None
+    removed: dict[str, int] = field(default_factory=dict)
+    read: int = 0
+    inserted: int = 0
+    total: int = 0
 
 
 def load_table(
@@ -85,13 +97,15 @@ def load_table(
     run_time: dt.datetime,
     out_dir: str,
     rejects: DataFrame | None = None,
+    reasons: list[str] | None = None,
     staged: bool = False,
     unique: bool = False,
 ) -> LoadResult:
     """Stage, check and upsert ``batch`` into ``target``; write the result to ``out_dir``.
 
     A batch that only selects from a written table is ``staged`` already, and
-    one that was deduplicated or grouped by key is ``unique`` already.
+    one that was deduplicated or grouped by key is ``unique`` already.  ``reasons``
+    are those that ``rejects`` may hold.
     """
     if not staged:
         staged_path = f"{out_dir}/_staging/{spec.name}"
@@ -100,13 +114,20 @@ def load_table(
     constraints.require_no_violations(constraints.violations(spec, batch))
     if not unique:
         upsert.require_unique_keys(batch, spec.key)
-    rejects_path = None
+    rejects_path, removed = None, {}
     if rejects is not None:
-        rejects_path = f"{out_dir}/rejects/{spec.name}"
-        rejects.write.mode("overwrite").parquet(rejects_path)
-    table_path = f"{out_dir}/{spec.name}"
-    upsert.upsert(target, batch, spec, run_time).write.mode("overwrite").parquet(table_path)
-    return LoadResult(table=table_path, submitted=batch.count(), rejects=rejects_path)
+        rejects_path, seen = f"{out_dir}/rejects/{spec.name}", Observation()
+        counts = [F.count_if(F.col("reason") == r).alias(r) for r in reasons or []]
+        rejects.observe(seen, F.count(F.lit(1)).alias("rows"), *counts).write.mode("overwrite").parquet(rejects_path)
+        removed = {r: seen.get[r] for r in reasons or []}
+    table_path, written = f"{out_dir}/{spec.name}", Observation()
+    table = upsert.upsert(target, batch, spec, run_time)
+    table.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(table_path)
+    submitted, total = batch.count(), written.get["rows"]
+    return LoadResult(
+        table_path, submitted, rejects_path, removed,
+        read=submitted + sum(removed.values()), inserted=total - target.count(), total=total,
+    )
 
 
 # --- the three jobs, on DataFrames ------------------------------------------
@@ -160,6 +181,7 @@ def run_sales_load(
         run_time,
         out_dir,
         rejects=sc.sales_rejects(lines, judged),
+        reasons=sc.REASONS[:-1],
         staged=True,
         unique=True,
     )
@@ -205,11 +227,12 @@ def run_customers_load(
     return load_table(
         spark,
         target,
-        cc.clean_customers(records),
+        cc.clean_customers_wide(records),
         DIM_CLIENTS,
         run_time,
         out_dir,
         rejects=cc.customer_rejects(records),
+        reasons=cc.REASONS[:-1],
         unique=True,
     )
 
@@ -224,7 +247,10 @@ def run_products_load(
 ) -> LoadResult:
     """Products and stock rows -> per-product rollup -> upserted dimension."""
     batch = rollup.product_stock_rollup_wide(produits, stocks)
-    return load_table(spark, target, batch, DIM_PRODUITS, run_time, out_dir, unique=True)
+    result = load_table(spark, target, batch, DIM_PRODUITS, run_time, out_dir, unique=True)
+    # a product without stock is one row of the extract
+    rows = spark.read.parquet(f"{out_dir}/_staging/{DIM_PRODUITS.name}").agg(F.sum(F.greatest("stock_rows", F.lit(1))))
+    return replace(result, read=rows.first()[0] or 0)
 
 
 def read_product_sources_jdbc(
@@ -400,7 +426,7 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = sc.sales_extract(read_table(spark, base_dir, "ventes_csv"))
     batches = [
         (FACT_VENTES, sc.clean_sales_wide(lines)),
-        (DIM_CLIENTS, cc.clean_customers(customers.api_records(spark, base_dir))),
+        (DIM_CLIENTS, cc.clean_customers_wide(customers.api_records(spark, base_dir))),
         (
             DIM_PRODUITS,
             rollup.product_stock_rollup_wide(
@@ -678,3 +704,49 @@ def warehouse_two_nights(
     return spark.createDataFrame(
         rows, "night int, table_name string, submitted bigint, inserted bigint, updated bigint, total_rows bigint"
     )
+
+
+def log_loads(spark: SparkSession, path: str, results: dict[str, LoadResult], run_time: dt.datetime) -> DataFrame:
+    """Add the counts of a night's loads to the log table at ``path``, and return them.
+
+    A run that is repeated replaces its own counts.
+    """
+    rows = [
+        (name, measure, n)
+        for name, r in results.items()
+        for measure, n in {
+            "read": r.read, **r.removed, "submitted": r.submitted, "inserted": r.inserted,
+            "updated": r.submitted - r.inserted, "total": r.total,
+        }.items()
+    ]
+    counts = spark.createDataFrame(rows, "table_name string, measure string, row_count bigint")
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{path}/run_time={run_time:%Y-%m-%dT%H.%M.%S}")
+    return counts
+
+
+def nightly_load_log(spark: SparkSession, base_dir: str, run_time: dt.datetime = REFRESH_RUN_TIME) -> DataFrame:
+    """Rows read, removed by reason, submitted, inserted and updated by each of tonight's loads."""
+    out = work_dir(spark, "nightly-load-log")
+    targets = {name: read_table(spark, base_dir, name) for name in SPECS}
+    return log_loads(spark, f"{out}/load_log", run_loads(recorded_sources(spark, base_dir), targets, run_time, out), run_time)
+
+
+def _log_sql(table: str, read: str, removed: str, batch: str) -> str:
+    key = SPECS[table].key
+    known = f"(SELECT count(*) FROM ({batch}) b WHERE {key} IN (SELECT {key} FROM {table}))"
+    submitted = f"(SELECT count(*) FROM ({batch}) b)"
+    measures = {
+        "read": f"(SELECT count(*) FROM ({read}) r)", "submitted": submitted, "inserted": f"{submitted} - {known}", "updated": known,
+        "total": f"(SELECT count(*) FROM {table}) + {submitted} - {known}",
+    }
+    parts = [f"SELECT '{table}' AS table_name, '{m}' AS measure, CAST({n} AS BIGINT) AS row_count" for m, n in measures.items()]
+    return " UNION ALL ".join([*parts, *([f"SELECT '{table}', * FROM ({removed}) c WHERE reason <> 'kept'"] if removed else [])])
+
+
+NIGHTLY_LOAD_LOG_SQL = " UNION ALL ".join(
+    [
+        _log_sql("fact_ventes", "SELECT * FROM ventes_csv", SALES_CLEANING_COUNTS_SQL, q.CLEAN_SALES),
+        _log_sql("dim_clients", customers.CUSTOMER_API_RECORDS_SQL, customers.CUSTOMERS_CLEANING_COUNTS_SQL, customers.CLEAN_CUSTOMERS_SQL),
+        _log_sql("dim_produits", PRODUCT_STOCK_EXTRACT_SQL, "", PRODUCT_ROLLUP_WIDE),
+    ]
+)

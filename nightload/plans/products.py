@@ -290,3 +290,32 @@ SELECT entrepot, count(*) AS rows, min(maj_le) AS oldest_update, max(maj_le) AS
                         OR maj_le < TIMESTAMP '{FRESHNESS_RUN_TIME}' - INTERVAL {STALE_AFTER_DAYS} DAY) AS stale_rows
 FROM stocks GROUP BY entrepot
 """
+
+
+COVER_UNTIL, COVER_DAYS = "2025-10-31", 90
+
+
+def stock_cover(spark: SparkSession, base_dir: str, until: str = COVER_UNTIL, days: int = COVER_DAYS) -> DataFrame:
+    """How many days each product's stock lasts at its rate of sale in the ``days`` up to ``until``.
+
+    Stock and sales are summed per product before they are joined, so neither multiplies the other.
+    """
+    produits, stocks = _sources(spark, base_dir)
+    last = F.lit(until).cast("date")
+    recent = F.col("date_vente").between(F.date_sub(last, days - 1), last)
+    units = stocks.groupBy("produit_id").agg(F.sum("quantite_dispo").alias("units"))
+    sold = read_table(spark, base_dir, "fact_ventes").where(recent).groupBy("produit_id").agg(F.sum("quantite").alias("sold"))
+    stock, sales = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("units", "sold"))
+    return produits.select("produit_id").join(units, "produit_id", "left").join(sold, "produit_id", "left").select(
+        "produit_id", stock.alias("stock_units"), sales.alias("sold_units"), F.when(sales > 0, stock.cast("double") * days / sales).alias("cover_days")
+    )
+
+
+STOCK_COVER_SQL = f"""
+WITH u AS (SELECT produit_id, sum(quantite_dispo) AS units FROM stocks GROUP BY 1),
+s AS (SELECT produit_id, sum(quantite) AS sold FROM fact_ventes
+      WHERE date_vente BETWEEN DATE '{COVER_UNTIL}' - {COVER_DAYS - 1} AND DATE '{COVER_UNTIL}' GROUP BY 1)
+SELECT p.produit_id, CAST(coalesce(units, 0) AS BIGINT) AS stock_units, CAST(coalesce(sold, 0) AS BIGINT) AS sold_units,
+       CASE WHEN sold > 0 THEN CAST(coalesce(units, 0) AS DOUBLE) * {COVER_DAYS} / sold END AS cover_days
+FROM produits p LEFT JOIN u ON u.produit_id = p.produit_id LEFT JOIN s ON s.produit_id = p.produit_id
+"""

@@ -3,8 +3,10 @@ import json
 import pytest
 from pyspark.sql import types as T
 
+from nightload.operators import constraints
 from nightload.operators import customer_cleaning as cc
 from nightload.plans import customers
+from nightload.schema import DIM_CLIENTS
 from nightload.sources import api_pages as api
 from tests.conftest import assert_same_rows
 
@@ -91,8 +93,8 @@ def test_number_literals_kept_as_text(spark):
 def test_cleaning_rules(spark):
     _, recs = _records(spark, [(1, 1, 200, None, {"items": [
         _item(1), _item(None), _item(3, nom=None), _item("42.0", nom="First"), _item(42, nom="Second"),
-        _item(5, nom=None), _item("5", nom="Later"), _item("x1"), _item(8, date_inscription="pas de date"),
-        _item(9, date_inscription="15/06/2023"), _item(10, nom=""),
+        _item(5, nom=None), _item("5", nom="Later"), _item("x1"), _item(8, date_inscription="unknown since 2019"),
+        _item(9, date_inscription="28/02/2021"), _item(10, nom=""),
     ], "page": 1})])
     out = {r["client_id"]: r for r in cc.clean_customers(recs).collect()}
     assert sorted(out) == [1, 5, 8, 9, 10, 42]
@@ -100,13 +102,22 @@ def test_cleaning_rules(spark):
     assert out[5]["nom"] == "Later"
     assert out[8]["date_inscription"] is None
     import datetime as dt
-    assert out[9]["date_inscription"] == dt.date(2023, 6, 15)
+    assert out[9]["date_inscription"] == dt.date(2021, 2, 28)
     counts = dict(cc.cleaning_counts(recs).collect())
     assert counts == {"missing_id": 1, "missing_name": 2, "bad_id": 1, "duplicate": 1, "kept": 6}
     winners = {r["client_id"]: r for r in cc.dedup_winners(recs).collect()}
     assert list(winners) == [5] and winners[5]["copies"] == 2 and winners[5]["kept_pos"] == 7
 
 
+def test_an_oversized_id_is_a_customer_that_no_column_holds(spark):
+    huge = "12345678901234567890"
+    _, recs = _records(spark, [(1, 1, 200, None, {"items": [_item(huge), _item(f"{huge}.0"), _item(f"9{huge}"), _item(7)], "page": 1})])
+    assert dict(cc.cleaning_counts(recs).collect()) == {"missing_id": 0, "missing_name": 0, "bad_id": 0, "duplicate": 1, "kept": 3}
+    assert sorted(r.client_id or 0 for r in cc.clean_customers(recs).collect()) == [0, 0, 7]
+    broken = constraints.violations(DIM_CLIENTS, cc.clean_customers_wide(recs)).where("not passed").collect()
+    assert [(r.column_name, r.rule, r.violations) for r in broken] == [("client_id", "range", 2)]
+
+
 NAMES = [
     "customer_api_records", "api_page_check", "api_retry_summary", "clean_customers",
     "customers_cleaning_counts", "customer_rejects", "customer_dedup_winners",

@@ -20,7 +20,7 @@ NAMES = [
     "sales_load", "customers_load", "products_load", "sales_initial_load",
     "sales_reload_same_batch", "nightly_refresh", "constraint_violations",
     "fact_upsert_summary", "dim_clients_changes", "dim_produits_changes",
-    "revenue_restatements",
+    "revenue_restatements", "nightly_load_log",
 ]
 
 
@@ -28,7 +28,7 @@ NAMES = [
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
-    if which == "odd_dir" and name in ("customers_load", "nightly_refresh"):
+    if which == "odd_dir" and name in ("customers_load", "nightly_refresh", "nightly_load_log"):
         # the odd log holds a successful response without a body: the read is unusable
         with pytest.raises(api.IncompleteReadError):
             getattr(loads, name)(spark, base)

@@ -100,6 +100,7 @@ def test_value_is_units_times_list_price_exactly(spark):
         "negative_net_stock",
         "stock_value_by_category",
         "stock_freshness_by_depot",
+        "stock_cover",
     ],
 )
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
