@@ -4,7 +4,7 @@ Windows as long as an item get a SimHash fingerprint of their five-word
 shingles.  Fingerprints within ``RADIUS`` bits of an item's agree with it in
 one of eight bytes up to ``RADIUS // 8`` bits, so a table of each byte's
 neighbours finds them all.  The Jaccard similarity of the shingles then
-decides, once with a lower weight for shingles that several item texts share
+decides, once with a lower weight for shingles that several of all item texts share
 and once with equal weights; the higher one counts.  So an item is found by what is its
 own, and a near copy of it also if most of its text stands in other items too.
 Each of the two has its own fingerprints.
@@ -13,13 +13,14 @@ A window can only be similar to an item if they share a shingle, so windows
 are laid where the document has a shingle of an item, aligned with it.
 
 Defined results: texts are compared in lower case (A-Z) and by words; a text of
-fewer than five words is one shingle; null and empty texts match nothing; of an item
+fewer than five words is one shingle, so an item as short is found as a whole text only, not in each text
+that happens to say it; null and empty texts match nothing; of an item
 found several times in a document, the first best window is returned.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -52,17 +53,19 @@ class Item:
 
 
 class Benchmark:
-    """Up to ``ITEMS`` items, indexed by shingle and by bytes of their fingerprints."""
+    """Some of the items, indexed by shingle and by bytes of their fingerprints.
 
-    def __init__(self, rows: list[tuple[int, bytes]]):
+    ``shared`` has the weights of shingles that several item texts have, those of other parts included.
+    """
+
+    def __init__(self, rows: list[tuple[int, bytes]], shared: dict[int, float]):
         texts = [(item_id, Words(text.lower())) for item_id, text in rows]
         self.items = [Item(item_id, len(w), shingle_runs(w)) for item_id, w in texts if len(w)]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for n, item in enumerate(self.items):
             for at, shingle in enumerate(item.shingles.tolist()):
                 self.places.setdefault(shingle, []).append((n, at))
-        same = [item.shingles.tobytes() for item in self.items]
-        self.weight = {s: 1 / len({same[n] for n, _ in p}) for s, p in self.places.items()}
+        self.weight = shared
         known = np.fromiter(self.places, np.uint64, len(self.places))
         self.maybe = np.zeros(int(FILTER_BITS) + 1, bool)
         self.maybe[known & FILTER_BITS] = True
@@ -93,13 +96,12 @@ class Benchmark:
         words = Words(text.lower())
         runs = shingle_runs(words)
         hits = np.flatnonzero(self.maybe[runs & FILTER_BITS])
-        windows = Counter(
-            (self.items[n].words, max(0, min(at - place, len(words) - self.items[n].words)))
-            for at in hits.tolist()
-            for n, place in self.places.get(int(runs[at]), ())
-        )
+        windows: dict[tuple[int, int], set[int]] = defaultdict(set)
+        for at in hits.tolist():
+            for n, place in self.places.get(int(runs[at]), ()):
+                windows[self.items[n].words, max(0, min(at - place, len(words) - self.items[n].words))].add(n)
         best: dict[int, dict] = {}
-        for size, start in sorted(windows):
+        for (size, start), aligned in sorted(windows.items()):
             own = runs[start : start + max(1, size - SHINGLE + 1)]
             prints = self.fingerprints(own)
             near = {
@@ -107,7 +109,7 @@ class Benchmark:
                 for kind, print_ in enumerate(prints)
                 for block, byte in enumerate(print_.to_bytes(8, "little"))
                 for n in self.near.get((kind, block, byte), ())
-                if (self.prints[n][kind] ^ print_).bit_count() <= RADIUS
+                if n in aligned and (self.prints[n][kind] ^ print_).bit_count() <= RADIUS
             }
             for n in near:
                 item, similarity = self.items[n], self.similarity(own, self.items[n].shingles)
@@ -116,19 +118,31 @@ class Benchmark:
         return [best[i] for i in sorted(best)]
 
 
+def shared_shingles(items: DataFrame) -> dict[int, float]:
+    """The weight of each shingle that several different texts of ``items`` have: 1 / their number."""
+
+    @F.arrow_udf("array<long>")
+    def runs(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_runs(Words(t.as_py().lower())).view(np.int64).tolist() for t in texts], pa.list_(pa.int64()))
+
+    texts = items.select(runs("text").alias("runs")).distinct().select(F.explode(F.array_distinct("runs")).alias("shingle"))
+    return {r.shingle % 2**64: 1 / r["count"] for r in texts.groupBy("shingle").count().where("count > 1").collect()}
+
+
 def passages(text: str | Column, items: DataFrame, least: float = 0.8) -> Column:
     """A column: the benchmark items found in each text, with place and similarity.
 
     ``items`` has ``item_id, text``.  They are broadcast in parts of
-    ``ITEMS`` items, so their number has no limit.
+    ``ITEMS`` items, so their number has no limit and doesn't change what is found.
     """
     known = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
     parts = max(1, -(-known.count() // ITEMS))
+    shared = shared_shingles(known)
     sc = items.sparkSession.sparkContext
 
     def search(part: int) -> Column:
         rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        benchmark = sc.broadcast(Benchmark(sorted((r.item_id, bytes(r.text)) for r in rows)))
+        benchmark = sc.broadcast(Benchmark(sorted((r.item_id, bytes(r.text)) for r in rows), shared))
 
         @F.arrow_udf(FOUND)
         def found(texts: pa.Array) -> pa.Array:
