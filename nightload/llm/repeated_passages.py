@@ -2,7 +2,7 @@
 
 A passage is ``WINDOW`` consecutive words.  All passages of the corpus are compared
 without moving them all as text: consecutive windows that share their smallest hash of
-``SEED`` words travel together, under that hash, as four bytes each.  Equal windows
+``SEED`` words travel together, under that hash, as eight bytes each.  Equal windows
 have equal smallest seeds, so they meet in one task, in hash order, and that
 task needs to remember only the windows of the seed it is at.
 
@@ -48,7 +48,7 @@ def least_seed(seeds: np.ndarray) -> np.ndarray:
 def travelling(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of a text: smallest seed, first window, and where the next row begins."""
     words = Words(text)
-    windows = words.runs(WINDOW).astype(np.uint32)
+    windows = words.runs(WINDOW)
     if not len(windows):
         return np.zeros(0, np.int64), np.zeros(1, np.int64), windows
     seeds = least_seed(words.runs(SEED))
@@ -60,7 +60,7 @@ def travelling(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def windows_by_seed(texts: DataFrame) -> DataFrame:
-    """``seed, id, start, windows``: the passages of ``id, text``, four bytes each."""
+    """``seed, id, start, windows``: the passages of ``id, text``, eight bytes each."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,7 +74,7 @@ def windows_by_seed(texts: DataFrame) -> DataFrame:
                     starts.append(bounds[:-1])
                     sizes.append(np.diff(bounds))
                     windows.append(hashes)
-                offsets = np.cumsum(np.concatenate(sizes)) * 4
+                offsets = np.cumsum(np.concatenate(sizes)) * 8
                 blob = pa.py_buffer(np.concatenate(windows).tobytes())
                 packed = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), blob])
                 first = np.concatenate(starts).astype(np.int32)
@@ -97,8 +97,8 @@ def recurring(windows: DataFrame) -> DataFrame:
                 continue
             seeds, ids, starts = (batch.column(i).to_numpy() for i in range(3))
             packed = batch.column(3)
-            blob = np.frombuffer(b"".join(packed.to_pylist()), np.uint32)
-            sizes = np.array(pa.compute.binary_length(packed)) // 4
+            blob = np.frombuffer(b"".join(packed.to_pylist()), np.uint64)
+            sizes = np.array(pa.compute.binary_length(packed)) // 8
             row = np.repeat(np.arange(len(ids)), sizes)
             bit = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             key = mix(seeds.view(np.uint64))[row] ^ blob

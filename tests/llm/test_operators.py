@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -118,6 +119,15 @@ def test_repeated_passages_match_a_plain_count(spark, odd, none):
     assert repeated_passages.drop_repeated_passages(none).count() == 0
 
 
+def test_a_common_phrase_alone_costs_no_words(spark):
+    def words(salt: int) -> F.Column:
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(27)), lambda n: F.xxhash64("doc_id", n, F.lit(salt)).cast("string")), " ")
+
+    # 20,000 documents around one phrase of eight words, which lies in many windows of each
+    texts = spark.range(20_000).toDF("doc_id").select("doc_id", F.concat_ws(" ", words(1), F.lit(prose(40, 8)), words(2)).alias("text"))
+    assert repeated_passages.drop_repeated_passages(texts).where("n_removed > 0 or n_words != 62").count() == 0
+
+
 def test_near_lines_match_all_pairs(spark):
     made = random.Random(11)
     base = prose(12, 14)
@@ -170,15 +180,16 @@ def test_benchmark_items_are_found_in_context(spark, odd, none):
     assert none.select(decontamination.passages("text", items.limit(0))).count() == 0
 
 
-def test_near_copies_of_items_with_shared_text_are_found():
+@pytest.mark.parametrize("part", [10_000, 1])
+def test_near_copies_of_items_with_shared_text_are_found(spark, monkeypatch, part):
+    monkeypatch.setattr(decontamination, "ITEMS", part)  # what is found must not depend on it
     passage = prose(30, 60).split()
-    questions = [" ".join([*passage, *prose(31 + n, 10).split()]).encode() for n in range(5)]
-    copy = questions[2].replace(passage[30].encode(), b"another")
-    found = decontamination.Benchmark([*enumerate(questions)]).found_in(copy, 0.8)
-    assert [(f["item_id"], round(f["similarity"], 2)) for f in found] == [(2, 0.86)]
-    # the same question in several rows weighs like one
-    rows = decontamination.Benchmark([(n, questions[0]) for n in range(5)])
-    assert set(rows.weight.values()) == {1.0}
+    questions = [" ".join([*passage, *prose(31 + n, 10).split()]) for n in range(5)]
+    # the last question stands in several rows, which weigh like one
+    items = spark.createDataFrame([*enumerate(questions), (7, questions[4])], "item_id long, text string")
+    copies = [questions[n].replace(passage[30], "another") for n in (2, 4)]
+    found = spark.createDataFrame([(c,) for c in copies], "text string").select(decontamination.passages("text", items).alias("f")).collect()
+    assert [sorted((f.item_id, round(f.similarity, 2)) for f in r.f) for r in found] == [[(2, 0.86)], [(4, 0.86), (7, 0.86)]]
 
 
 def test_licences_by_their_likest_template(spark, odd, none):
