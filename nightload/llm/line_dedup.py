@@ -8,8 +8,11 @@ looks up the substrings that may be a segment of a line of its length or up to
 
 Copies of one line with another word in different places still meet under the
 segment they share, however many they are.  So lines that met are cut finer:
-near-equal ones agree everywhere outside ``edits`` short pieces.  What agrees
-so is compared by a banded edit distance that gives up beyond ``edits``.
+near-equal ones agree everywhere outside ``edits`` short pieces.  Where one edit is
+allowed, lines that agree so are told apart by what is left of the piece without one
+of its characters.  Each line then meets the first of those one edit away, not all of
+them, so lines that differ in a number cost work in proportion to their count.
+A banded edit distance that gives up beyond ``edits`` has the last word.
 
 The first line in (document, line) order stays; a line goes if an equal or
 near-equal one stands before it.  Lines under ``min_chars`` characters go for
@@ -26,7 +29,7 @@ from __future__ import annotations
 
 from itertools import accumulate, combinations, product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightload.llm.staging import staged
@@ -73,6 +76,54 @@ def outside_keys(line: Column, edits: int, probing: bool) -> Column:
     return F.array(*[outside(line, F.length(line) - sum(m), gaps, m, pieces) for gaps in combinations(range(pieces), edits) for m in moves])
 
 
+def without_letter(text: Column, at: Column) -> Column:
+    return F.concat(text.substr(F.lit(1), at - 1), text.substr(at + 1, F.length(text)))
+
+
+def one_edit_pairs(texts: DataFrame, pieces: int = 16) -> DataFrame:
+    """``before, after``: each line of ``place, line`` with the first of the lines one edit away under each key.
+
+    Two lines of one length are an edit apart if they are equal without the character
+    at one place; a longer one if it equals the other without some character.
+    """
+    line, gap, longer = F.col("line"), F.col("gap"), F.col("longer").cast("int")
+    length = F.length("line") - longer
+    start, end = (F.floor(length * g / pieces).cast("int") for g in (gap, gap + 1))
+    after = end + longer + 1
+    laid = texts.select("place", "line", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("gap"))
+    keyed = laid.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("longer")).select(
+        "place",
+        "longer",
+        F.xxhash64(length, gap, line.substr(F.lit(1), start), line.substr(after, F.length("line"))).alias("key"),
+        line.substr(start + 1, after - start - 1).alias("piece"),
+    )
+    shared = keyed.groupBy("key").count().where("count > 1").select("key")
+
+    def entry(shorter: bool, longer: bool, *of: Column) -> Column:
+        return F.struct(F.xxhash64("key", *of).alias("rest"), F.lit(shorter).alias("as_shorter"), F.lit(longer).alias("as_longer"))
+
+    piece, places = F.col("piece"), F.when(F.length("piece") > 0, F.sequence(F.lit(1), F.length("piece"))).otherwise(F.array().cast("array<int>"))
+    same_length = F.transform(places, lambda at: entry(True, True, at, without_letter(piece, at)))
+    one_less = F.transform(places, lambda at: entry(False, True, without_letter(piece, at)))
+    rests = F.when(F.col("longer"), one_less).otherwise(F.concat(F.array(entry(True, False, piece)), same_length))
+    # few lines can share a rest: they differ in one character at most
+    group = Window.partitionBy("rest")
+    firsts = keyed.join(shared, "key", "left_semi").select("place", F.inline(rests)).select(
+        "place",
+        F.when(F.col("as_longer"), F.min(F.when(F.col("as_shorter"), F.col("place"))).over(group)).alias("shorter"),
+        F.when(F.col("as_shorter"), F.min(F.when(F.col("as_longer"), F.col("place"))).over(group)).alias("longer"),
+    )
+    return firsts.select(F.explode(F.array("shorter", "longer")).alias("before"), F.col("place").alias("after")).where("before < after").distinct()
+
+
+def all_pairs(texts: DataFrame, edits: int) -> DataFrame:
+    """``before, after``: the lines of ``place, line`` that agree outside ``edits`` pieces."""
+    indexed = texts.select("place", F.explode(outside_keys(F.col("line"), edits, probing=False)).alias("key"))
+    probing = texts.select(F.col("place").alias("other"), F.explode(outside_keys(F.col("line"), edits, probing=True)).alias("key"))
+    met = indexed.join(probing, "key").where("place != other")
+    return met.select(F.least("place", "other").alias("before"), F.greatest("place", "other").alias("after")).distinct()
+
+
 def distinct_lines(documents: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """``line_id, copies, id, n, keys``: each line's first place and, if it is long enough for near-equal ones, its segment keys."""
     keys = F.when(F.length("line") >= min_chars, segment_keys(F.col("line"), edits))
@@ -100,15 +151,7 @@ def near_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     # the lines that met have no bound on their number, so this is a shuffle at any size
     found = documents.join(met.hint("merge"), "id").select("id", F.split("text", "\n").alias("lines"), F.explode("numbers").alias("n"))
     texts = staged(found.select(F.struct("id", "n").alias("place"), F.get("lines", F.col("n")).alias("line")), "lines")
-
-    indexed = texts.select("place", F.explode(outside_keys(F.col("line"), edits, probing=False)).alias("key"))
-    probing = texts.select(F.col("place").alias("other"), F.explode(outside_keys(F.col("line"), edits, probing=True)).alias("key"))
-    pairs = (
-        indexed.join(probing, "key")
-        .where("place != other")
-        .select(F.least("place", "other").alias("before"), F.greatest("place", "other").alias("after"))
-        .distinct()
-    )
+    pairs = one_edit_pairs(texts) if edits == 1 else all_pairs(texts, edits)
     both = pairs.join(texts.toDF("before", "a"), "before").join(texts.toDF("after", "b"), "after")
     return both.where(F.levenshtein("a", "b", edits) >= 0).select(line_id("b")).distinct()
 

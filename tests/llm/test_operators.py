@@ -153,6 +153,14 @@ def test_near_lines_match_all_pairs(spark):
         assert {r.doc_id for r in line_dedup.drop_repeated_lines(rows, edits).collect() if r.n_dropped} == want
 
 
+def test_lines_that_differ_in_a_number_do_not_all_pair_up(spark):
+    lines = spark.range(3000).select(F.struct(F.col("id"), F.lit(0).alias("n")).alias("place"), F.format_string(f"{prose(50, 9)} %05d {prose(51, 4)}", "id").alias("line"))
+    pairs = line_dedup.one_edit_pairs(lines).collect()
+    assert len(pairs) <= 5 * 3000
+    # every number but 0 has an earlier one that differs in one digit
+    assert {r.after.id for r in pairs} == {*range(1, 3000)}
+
+
 def test_lines_within_an_edit_stay_in_the_first_place_only(spark, odd, none):
     line = "A line that many documents share, word for word."
     rows = [(30, f"{line}\nshort\n{prose(8, 20)}", "", ""), (31, f"{line[:-1]}!\nshort", "", ""), (32, f"x{line}\n{line[:20]}{line[21:]}", "", "")]
