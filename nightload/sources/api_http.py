@@ -15,9 +15,15 @@ response is retried after its ``Retry-After`` seconds (``defaultRetryAfter``
 when absent or unreadable), at most ``maxAttempts`` times per page; a page
 that never succeeds, or any other HTTP error, fails the read.
 
+``spark.readStream.format("paged_api")`` gives the same rows as a stream.  Its
+offset is the last page read of each endpoint, so a query that goes on from its
+checkpoint asks for the first missing page next.  Endpoints are read one after
+another, in the order given.  A page counts as final once it was read.
+
 Options: ``endpoints`` (comma-separated base URLs), ``perPage`` (50),
 ``pauseSeconds`` (0.25), ``timeoutSeconds`` (10), ``maxAttempts`` (5),
-``defaultRetryAfter`` (2), ``pagesPerPartition`` (20) and ``transport``
+``defaultRetryAfter`` (2), ``readers`` (4), for streams ``pagesPerBatch`` and
+``after`` (see :class:`PagedApiStreamReader`), and ``transport``
 (``module:function`` called as ``transport(url, params, timeout, attempt)``
 and returning ``(status, headers, body)``; the default uses urllib).
 """
@@ -33,7 +39,7 @@ import urllib.parse
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import CaseInsensitiveDict, DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 RESPONSE_SCHEMA = (
     "endpoint string, page int, attempt int, received_at timestamp_ntz, "
@@ -108,37 +114,44 @@ class _Fetcher:
         raise ApiReadError(f"{endpoint} page {page}: no success in {self.max_attempts} attempts")
 
 
+def total_pages(first: list[tuple]) -> int:
+    """The number of pages that the responses to page 1 tell, 1 if they don't."""
+    try:
+        return int(json.loads(first[-1][6]).get("total_pages", 1))
+    except (TypeError, ValueError, AttributeError):
+        return 1
+
+
+def page_ranges(spans: list[tuple[str, int, int]], readers: int, pause: float) -> list[PageRange]:
+    """About ``readers`` ranges of the pages in ``(endpoint, first, last)`` spans.
+
+    Each request is followed by a pause in proportion to the ranges, which
+    can all run at once; so it depends on the readers, not on the pages.
+    """
+    size = max(1, -(-sum(last - first + 1 for _, first, last in spans) // readers))
+    ranges = [
+        PageRange(endpoint, start, min(last, start + size - 1))
+        for endpoint, first, last in spans
+        for start in range(first, last + 1, size)
+    ]
+    for r in ranges:
+        r.pause = pause * len(ranges)
+    return ranges
+
+
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
-        self.options = dict(options)
+        self.options = CaseInsensitiveDict(options)  # Spark hands option names over in lower case
         self.endpoints = [e for e in self.options.get("endpoints", "").split(",") if e]
         self.readers = int(self.options.get("readers", 4))
         self.fetcher = _Fetcher(self.options)
 
     def partitions(self):
-        """First pages, already fetched, and about ``readers`` ranges of the others.
-
-        Each request is followed by a pause in proportion to the ranges, which
-        can all run at once; so it depends on the readers, not on the pages.
-        """
-        first_pages, totals = [], {}
-        for endpoint in self.endpoints:
-            first = self.fetcher.fetch_page(endpoint, 1, 0.0)
-            try:
-                total = int(json.loads(first[-1][6]).get("total_pages", 1))
-            except (TypeError, ValueError, AttributeError):
-                total = 1
-            first_pages.append(PageRange(endpoint, 1, 1, first))
-            totals[endpoint] = total
-        size = max(1, -(-sum(n - 1 for n in totals.values() if n > 1) // self.readers))
-        ranges = [
-            PageRange(endpoint, start, min(total, start + size - 1))
-            for endpoint, total in totals.items()
-            for start in range(2, total + 1, size)
-        ]
-        for r in ranges:
-            r.pause = self.fetcher.pause * len(ranges)
-        return [*first_pages, *ranges]
+        """First pages, already fetched, and about ``readers`` ranges of the others."""
+        first_pages = [PageRange(e, 1, 1, self.fetcher.fetch_page(e, 1, 0.0)) for e in self.endpoints]
+        spans = [(p.endpoint, 2, total_pages(p.fetched)) for p in first_pages]
+        others = [span for span in spans if span[2] > 1]
+        return [*first_pages, *page_ranges(others, self.readers, self.fetcher.pause)]
 
     def read(self, partition: PageRange):
         if partition.fetched:
@@ -148,6 +161,55 @@ class PagedApiReader(DataSourceReader):
             yield from self.fetcher.fetch_page(partition.endpoint, page, partition.pause)
 
 
+class PagedApiStreamReader(DataSourceStreamReader):
+    """Pages as a stream whose offset is ``{endpoint: last page read}``.
+
+    A micro-batch takes all pages that are there, or the next ``pagesPerBatch``.
+    Spark doesn't tell a restarted source how far it was, so a query with such
+    a bound passes the pages that it has stored as ``after`` (JSON, like an offset).
+    """
+
+    def __init__(self, options: dict):
+        self.batch = PagedApiReader(options)
+        self.fetcher = self.batch.fetcher
+        bound = self.batch.options.get("pagesPerBatch")
+        self.bound = None if bound is None else int(bound)
+        self.reached = self.initialOffset() | json.loads(self.batch.options.get("after", "{}"))
+        self.first: dict[str, list[tuple]] = {}
+
+    def initialOffset(self) -> dict:
+        return dict.fromkeys(self.batch.endpoints, 0)
+
+    def latestOffset(self) -> dict:
+        """The offset after the next micro-batch; page 1 is asked once a run for the number of pages."""
+        left, offset = self.bound, dict(self.reached)
+        for endpoint in self.batch.endpoints:
+            if left == 0:
+                break
+            if endpoint not in self.first:
+                self.first[endpoint] = self.fetcher.fetch_page(endpoint, 1, self.fetcher.pause)
+            there = max(total_pages(self.first[endpoint]) - offset[endpoint], 0)
+            taken = there if left is None else min(there, left)
+            offset[endpoint] += taken
+            left = None if left is None else left - taken
+        return offset
+
+    def partitions(self, start: dict, end: dict) -> list[PageRange]:
+        self.reached = self.reached | end
+        spans, known = [], []
+        for endpoint, last in end.items():
+            first = start.get(endpoint, 0) + 1
+            if first == 1 <= last and endpoint in self.first:
+                known.append(PageRange(endpoint, 1, 1, self.first[endpoint]))
+                first = 2
+            if first <= last:
+                spans.append((endpoint, first, last))
+        return [*known, *page_ranges(spans, self.batch.readers, self.fetcher.pause)]
+
+    def read(self, partition: PageRange):
+        return self.batch.read(partition)
+
+
 class PagedApiDataSource(DataSource):
     """``format("paged_api")``: every response of a paginated read of the endpoints."""
 
@@ -161,6 +223,9 @@ class PagedApiDataSource(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return PagedApiReader(self.options)
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return PagedApiStreamReader(self.options)
+
 
 def read_api_pages(spark: SparkSession, endpoints: list[str], **options) -> DataFrame:
     """Register the source and read every page of ``endpoints`` (one row per response)."""
@@ -171,6 +236,13 @@ def read_api_pages(spark: SparkSession, endpoints: list[str], **options) -> Data
     return reader.load()
 
 
+def stream_api_pages(spark: SparkSession, endpoints: list[str], **options) -> DataFrame:
+    """The responses of ``endpoints`` as a stream."""
+    spark.dataSource.register(PagedApiDataSource)
+    reader = spark.readStream.format("paged_api").option("endpoints", ",".join(endpoints))
+    return reader.options(**{k: str(v) for k, v in options.items()}).load()
+
+
 def fetch_and_store(spark: SparkSession, endpoints: list[str], path: str, **options) -> DataFrame:
     """Fetch every page once, write the responses to ``path`` and read them back.
 

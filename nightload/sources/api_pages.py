@@ -100,6 +100,11 @@ def page_check(log: DataFrame, pages: DataFrame, budget: int = ATTEMPT_BUDGET) -
             ).alias("page"),
         )
     )
+    return judged_pages(expected, pages, budget)
+
+
+def judged_pages(expected: DataFrame, pages: DataFrame, budget: int = ATTEMPT_BUDGET) -> DataFrame:
+    """The page check of the ``(endpoint, page)`` rows in ``expected``."""
     joined = expected.join(pages, ["endpoint", "page"], "left")
     valid = (
         F.col("ok_attempt").isNotNull()
