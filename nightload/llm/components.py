@@ -4,7 +4,8 @@ Alternates two steps until nothing changes: every vertex links its larger
 neighbours, then its smaller ones, to the smallest vertex it knows.  Each step
 is an aggregate and a join on the vertex, so a vertex with very many edges is
 reduced before the shuffle; the number of rounds grows with the logarithm of
-the largest component.
+the largest component.  Both sides of a join are shuffled, as edges that take
+little room in a file may be too many for the driver to broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from nightload.llm.staging import staged
 def _star(edges: DataFrame) -> DataFrame:
     """Replace each edge (u, v), u > v, by (u, m) and (v, m); m: the least neighbour of u."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    linked = edges.join(least, "u")
+    linked = edges.join(least.hint("merge"), "u")
     return linked.select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e")).select("e.u", F.col("e.m").alias("v"))
 
 
@@ -41,7 +42,7 @@ def connected_components(edges: DataFrame, u: str = "u", v: str = "v") -> DataFr
         # larger neighbours of u go to the least of u's neighbours and u itself
         large = (
             both.where("v > u")
-            .join(least, "u", "left")
+            .join(least.hint("merge"), "u", "left")
             .select(F.col("v").alias("u"), F.coalesce("m", "u").alias("v"))
             .distinct()
         )

@@ -14,6 +14,10 @@ Long posting lists and large families are cut into blocks, and every pair of
 blocks is a task's group of bounded size.  A group returns one edge for each
 member that it links, never all pairs.
 
+All tables here grow with the documents.  The joins ask for a shuffle on both
+sides: a small file may hold very many rows, and a broadcast would pass them
+through the driver.
+
 Defined results: texts without words are linked with nothing and form a
 component of their own; shorter texts than a shingle are one shingle; the
 smallest id names a component.  A row without an id can't be named: it is
@@ -116,7 +120,7 @@ def in_blocks(members: DataFrame, keys: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("size") / BLOCK)
     own, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.col("other")
     return (
-        members.join(keys.where("size > 1").withColumn("blocks", blocks), "group")
+        members.join(keys.where("size > 1").withColumn("blocks", blocks).hint("merge"), "group")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .where("blocks = 1 or own != other")
@@ -179,21 +183,20 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80, id:
     )
     lists = posted.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
     prefix = F.slice("lists", 1, F.greatest(F.lit(0), F.size("lists") - least + 1))
-    shared = posted.join(lists, "group").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "group"))).alias("lists"))
+    shared = posted.join(lists.hint("merge"), "group").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("size", "group"))).alias("lists"))
     rare = shared.select("id", F.explode(prefix).alias("list")).select("id", "list.group", "list.size")
     rare = staged(rare, "postings")
     sizes = rare.groupBy("group").agg(F.count("*").alias("size"))
-    posts = in_blocks(rare.select("group", "id"), sizes).join(classes.select("id", F.col("signature").alias("value")), "id")
+    posts = in_blocks(rare.select("group", "id"), sizes).join(classes.select("id", F.col("signature").alias("value")).hint("merge"), "id")
     families = connected_components(edges_in_groups(posts, collisions(least)))
     families = staged(families.select(F.col("component").alias("group"), "id"), "families")
 
     sizes = families.groupBy("group").agg(F.count("*").alias("size"))
-    # the members have no bound on their number, so the texts are shuffled at any size
     members = texts.select("id", F.col("text").cast("binary").alias("value")).join(in_blocks(families, sizes).hint("merge"), "id")
     components = connected_components(edges_in_groups(members, similar_sets(words, percent)))
 
-    named = classes.select("digest", "id").join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return sketches.join(named, "digest", "left").select(
+    named = classes.select("digest", "id").join(components.hint("merge"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
+    return sketches.join(named.hint("merge"), "digest", "left").select(
         F.col("id").alias(id), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id")
     )
 

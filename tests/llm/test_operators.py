@@ -21,7 +21,7 @@ from nightload.llm import (
     toxicity,
     vector_search,
 )
-from nightload.llm.components import connected_components
+from nightload.llm.components import _star, connected_components
 
 DOCUMENTS = "doc_id long, text string, id string, key string"
 
@@ -247,3 +247,19 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [found[q, n] for n in range(1, 6)] == order
     assert len(found) == 200
     assert vector_search.nearest(table.limit(0), table).count() == 0
+
+
+def test_near_duplicates_send_no_table_through_the_driver(spark):
+    documents = spark.createDataFrame([(i, prose(i // 2, 40), "", "") for i in range(20)], DOCUMENTS)
+    keys = documents.groupBy(F.col("doc_id").alias("group")).agg(F.count("*").alias("size"))
+    for result in (
+        near_duplicates.near_duplicates(documents),
+        near_duplicates.in_blocks(documents.select(F.col("doc_id").alias("group"), F.col("doc_id").alias("id")), keys),
+    ):
+        plan = result._jdf.queryExecution().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_component_steps_send_no_table_through_the_driver(spark):
+    plan = _star(spark.range(1, 9).selectExpr("id AS u", "id - 1 AS v"))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
