@@ -108,7 +108,7 @@ def one_edit_pairs(texts: DataFrame, pieces: int = 16) -> DataFrame:
     rests = F.when(F.col("longer"), one_less).otherwise(F.concat(F.array(entry(True, False, piece)), same_length))
     # few lines can share a rest: they differ in one character at most
     group = Window.partitionBy("rest")
-    firsts = keyed.join(shared, "key", "left_semi").select("place", F.inline(rests)).select(
+    firsts = keyed.join(shared.hint("merge"), "key", "left_semi").select("place", F.inline(rests)).select(
         "place",
         F.when(F.col("as_longer"), F.min(F.when(F.col("as_shorter"), F.col("place"))).over(group)).alias("shorter"),
         F.when(F.col("as_shorter"), F.min(F.when(F.col("as_longer"), F.col("place"))).over(group)).alias("longer"),
@@ -120,7 +120,7 @@ def all_pairs(texts: DataFrame, edits: int) -> DataFrame:
     """``before, after``: the lines of ``place, line`` that agree outside ``edits`` pieces."""
     indexed = texts.select("place", F.explode(outside_keys(F.col("line"), edits, probing=False)).alias("key"))
     probing = texts.select(F.col("place").alias("other"), F.explode(outside_keys(F.col("line"), edits, probing=True)).alias("key"))
-    met = indexed.join(probing, "key").where("place != other")
+    met = indexed.join(probing.hint("merge"), "key").where("place != other")
     return met.select(F.least("place", "other").alias("before"), F.greatest("place", "other").alias("after")).distinct()
 
 
@@ -146,13 +146,13 @@ def near_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """``line_id`` of the distinct lines that have a near-equal one before them."""
     keys = lines.select("id", "n", F.posexplode("keys").alias("number", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("lines"), F.min("number").alias("number")).where((F.col("lines") > 1) & (F.col("number") <= edits))
-    met = keys.join(shared.select("key"), "key", "left_semi").select("id", "n").distinct()
+    met = keys.join(shared.select("key").hint("merge"), "key", "left_semi").select("id", "n").distinct()
     met = met.groupBy("id").agg(F.collect_list("n").alias("numbers"))
-    # the lines that met have no bound on their number, so this is a shuffle at any size
+    # the lines that met have no bound on their number, so these are shuffles at any size
     found = documents.join(met.hint("merge"), "id").select("id", F.split("text", "\n").alias("lines"), F.explode("numbers").alias("n"))
     texts = staged(found.select(F.struct("id", "n").alias("place"), F.get("lines", F.col("n")).alias("line")), "lines")
     pairs = one_edit_pairs(texts) if edits == 1 else all_pairs(texts, edits)
-    both = pairs.join(texts.toDF("before", "a"), "before").join(texts.toDF("after", "b"), "after")
+    both = pairs.join(texts.toDF("before", "a").hint("merge"), "before").join(texts.toDF("after", "b").hint("merge"), "after")
     return both.where(F.levenshtein("a", "b", edits) >= 0).select(line_id("b")).distinct()
 
 
@@ -164,8 +164,8 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_chars: int = 4
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text"))
     lines = staged(distinct_lines(texts, edits, min_chars), "distinct-lines")
     near = near_lines(texts, lines, edits).withColumn("near", F.lit(True))
-    repeated = lines.select("line_id", "copies", F.struct("id", "n").alias("first")).join(near, "line_id", "left").where("copies > 1 or near")
-    places = lines_of(texts).select("line_id", "id", "n").join(repeated, "line_id").where("near or first != struct(id, n)")
+    repeated = lines.select("line_id", "copies", F.struct("id", "n").alias("first")).join(near.hint("merge"), "line_id", "left").where("copies > 1 or near")
+    places = lines_of(texts).select("line_id", "id", "n").join(repeated.hint("merge"), "line_id").where("near or first != struct(id, n)")
     dropped = places.groupBy("id").agg(F.collect_set("n").alias("_dropped")).withColumnRenamed("id", "_id")
 
     split = F.split(F.col(text), "\n")

@@ -263,3 +263,9 @@ def test_near_duplicates_send_no_table_through_the_driver(spark):
 def test_component_steps_send_no_table_through_the_driver(spark):
     plan = _star(spark.range(1, 9).selectExpr("id AS u", "id - 1 AS v"))._jdf.queryExecution().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_repeated_lines_send_no_table_through_the_driver(spark):
+    documents = spark.createDataFrame([(i, f"{prose(i // 2, 12)}\n{prose(i, 12)}", "", "") for i in range(20)], DOCUMENTS)
+    plan = line_dedup.drop_repeated_lines(documents, id="doc_id")._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
