@@ -13,7 +13,9 @@ executors fetch in parallel.  The API's rate limit is global, so each of
 the N partitions pauses N x ``pauseSeconds`` between its requests.  A 429
 response is retried after its ``Retry-After`` seconds (``defaultRetryAfter``
 when absent or unreadable), at most ``maxAttempts`` times per page; a page
-that never succeeds, or any other HTTP error, fails the read.
+that never succeeds, or any other HTTP error, fails the read.  While a page
+waits, its reader goes on with the next ones at the same pace, until
+``waitingPages`` of them wait; so the waits don't add up.
 
 ``spark.readStream.format("paged_api")`` gives the same rows as a stream.  Its
 offset is the last page read of each endpoint, so a query that goes on from its
@@ -22,7 +24,7 @@ another, in the order given.  A page counts as final once it was read.
 
 Options: ``endpoints`` (comma-separated base URLs), ``perPage`` (50),
 ``pauseSeconds`` (0.25), ``timeoutSeconds`` (10), ``maxAttempts`` (5),
-``defaultRetryAfter`` (2), ``readers`` (4), for streams ``pagesPerBatch`` and
+``defaultRetryAfter`` (2), ``readers`` (4), ``waitingPages`` (20), for streams ``pagesPerBatch`` and
 ``after`` (see :class:`PagedApiStreamReader`), and ``transport``
 (``module:function`` called as ``transport(url, params, timeout, attempt)``
 and returning ``(status, headers, body)``; the default uses urllib).
@@ -31,12 +33,14 @@ and returning ``(status, headers, body)``; the default uses urllib).
 from __future__ import annotations
 
 import datetime as dt
+import heapq
 import importlib
 import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import CaseInsensitiveDict, DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
@@ -92,26 +96,47 @@ class _Fetcher:
         self.timeout = float(options.get("timeoutSeconds", 10))
         self.max_attempts = int(options.get("maxAttempts", 5))
         self.default_retry = float(options.get("defaultRetryAfter", 2))
+        self.most_waiting = int(options.get("waitingPages", 20))
         self.transport = options.get("transport", f"{__name__}:http_get")
 
     def fetch_page(self, endpoint: str, page: int, pause: float) -> list[tuple]:
         """Every response of one page, retrying 429s; raises when the page fails."""
+        (rows,) = self.fetch_pages(endpoint, [page], pause)
+        return rows
+
+    def fetch_pages(self, endpoint: str, pages: Iterable[int], pause: float) -> Iterator[list[tuple]]:
+        """The responses of each page once it succeeded; other pages are asked for while one waits after a 429.
+
+        A pause follows every request, so the pace is the same with and without 429s.
+        """
         get = _load(self.transport)
-        rows = []
-        for attempt in range(1, self.max_attempts + 1):
+        fresh, waiting = iter(pages), []  # waiting: when to ask again, page, its responses so far
+        while True:
+            page, rows = None, []
+            if not waiting or (waiting[0][0] > time.monotonic() and len(waiting) < self.most_waiting):
+                page = next(fresh, None)
+            if page is None:
+                if not waiting:
+                    return
+                due, page, rows = heapq.heappop(waiting)
+                time.sleep(max(0.0, due - time.monotonic()))
+            attempt = len(rows) + 1
             status, headers, body = get(
                 endpoint, {"page": page, self.size_parameter: self.page_size}, self.timeout, attempt
             )
             retry_after = {k.lower(): v for k, v in (headers or {}).items()}.get("retry-after")
             rows.append((endpoint, page, attempt, dt.datetime.now(), status, retry_after, body))
-            if status == 200:
-                if pause > 0:
-                    time.sleep(pause)
-                return rows
-            if status != 429:
+            if status == 429:
+                if attempt >= self.max_attempts:
+                    raise ApiReadError(f"{endpoint} page {page}: no success in {self.max_attempts} attempts")
+                due = time.monotonic() + max(0.0, _retry_seconds(retry_after, self.default_retry))
+                heapq.heappush(waiting, (due, page, rows))
+            elif status != 200:
                 raise ApiReadError(f"{endpoint} page {page}: HTTP {status}")
-            time.sleep(_retry_seconds(retry_after, self.default_retry))
-        raise ApiReadError(f"{endpoint} page {page}: no success in {self.max_attempts} attempts")
+            if pause > 0:
+                time.sleep(pause)
+            if status == 200:
+                yield rows
 
 
 def total_pages(first: list[tuple]) -> int:
@@ -157,8 +182,8 @@ class PagedApiReader(DataSourceReader):
         if partition.fetched:
             yield from partition.fetched
             return
-        for page in range(partition.first, partition.last + 1):
-            yield from self.fetcher.fetch_page(partition.endpoint, page, partition.pause)
+        for rows in self.fetcher.fetch_pages(partition.endpoint, range(partition.first, partition.last + 1), partition.pause):
+            yield from rows
 
 
 class PagedApiStreamReader(DataSourceStreamReader):

@@ -45,3 +45,22 @@ def test_page_size_is_sent_under_the_name_that_the_api_takes(monkeypatch):
     api_http._Fetcher({}).fetch_page("fake://any", 1, 0)
     api_http._Fetcher({"sizeParameter": "limit", "pageSize": "20"}).fetch_page("fake://any", 2, 0)
     assert sent == [{"page": 1, "size": 50}, {"page": 2, "limit": 20}]
+
+
+def test_other_pages_are_read_while_one_waits(monkeypatch):
+    # made-up responses: each page is refused once, with a wait of 10 seconds
+    now, asked = [0.0], []
+
+    def transport(url, params, timeout, attempt):
+        asked.append((params["page"], attempt, now[0]))
+        return (429, {"Retry-After": "10"}, None) if attempt == 1 else (200, {}, "{}")
+
+    monkeypatch.setattr(api_http, "_load", lambda spec: transport)
+    monkeypatch.setattr(api_http.time, "monotonic", lambda: now[0])
+    monkeypatch.setattr(api_http.time, "sleep", lambda s: now.__setitem__(0, now[0] + s))
+    pages = [*api_http._Fetcher({"waitingPages": 4}).fetch_pages("fake://any", range(8), 1)]
+    assert [[(r[1], r[2], r[4]) for r in rows] for rows in pages] == [[(p, 1, 429), (p, 2, 200)] for p in range(8)]
+    refused = {p: t for p, attempt, t in asked if attempt == 1}
+    assert all(t >= refused[p] + 10 for p, attempt, t in asked if attempt == 2)
+    assert all(b[2] - a[2] >= 1 for a, b in zip(asked, asked[1:], strict=False))
+    assert now[0] < 40  # one after another, the waits alone take 80
