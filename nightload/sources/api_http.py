@@ -24,8 +24,8 @@ another, in the order given.  A page counts as final once it was read.
 
 Options: ``endpoints`` (comma-separated base URLs), ``perPage`` (50),
 ``pauseSeconds`` (0.25), ``timeoutSeconds`` (10), ``maxAttempts`` (5),
-``defaultRetryAfter`` (2), ``readers`` (4), ``waitingPages`` (20), for streams ``pagesPerBatch`` and
-``after`` (see :class:`PagedApiStreamReader`), and ``transport``
+``defaultRetryAfter`` (2), ``readers`` (4), ``waitingPages`` (20), for streams ``pagesPerBatch``, ``growing``
+and ``after`` (see :class:`PagedApiStreamReader`), and ``transport``
 (``module:function`` called as ``transport(url, params, timeout, attempt)``
 and returning ``(status, headers, body)``; the default uses urllib).
 """
@@ -190,6 +190,9 @@ class PagedApiStreamReader(DataSourceStreamReader):
     """Pages as a stream whose offset is ``{endpoint: last page read}``.
 
     A micro-batch takes all pages that are there, or the next ``pagesPerBatch``.
+    With ``growing``, it takes as many pages as were read before, if those are more:
+    where each micro-batch costs as much as all before it, the sum stays in
+    proportion to the pages.
     Spark doesn't tell a restarted source how far it was, so a query with such
     a bound passes the pages that it has stored as ``after`` (JSON, like an offset).
     """
@@ -199,6 +202,7 @@ class PagedApiStreamReader(DataSourceStreamReader):
         self.fetcher = self.batch.fetcher
         bound = self.batch.options.get("pagesPerBatch")
         self.bound = None if bound is None else int(bound)
+        self.growing = str(self.batch.options.get("growing", "false")).lower() == "true"
         self.reached = self.initialOffset() | json.loads(self.batch.options.get("after", "{}"))
         self.first: dict[str, list[tuple]] = {}
 
@@ -208,6 +212,8 @@ class PagedApiStreamReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         """The offset after the next micro-batch; page 1 is asked once a run for the number of pages."""
         left, offset = self.bound, dict(self.reached)
+        if self.growing and left is not None:
+            left = max(left, sum(offset.values()))
         for endpoint in self.batch.endpoints:
             if left == 0:
                 break

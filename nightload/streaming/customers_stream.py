@@ -17,8 +17,9 @@ each micro-batch writes the next version of the customer dimension:
 A micro-batch reads only what earlier ones wrote and overwrites only its own folders, so
 one that Spark repeats after a failure gives the same result.  The size of the
 micro-batches and stops between them change audit times only.  Each version is a
-whole table: take many pages per micro-batch where the dimension is large, and delete
-old versions when no one reads them any more.
+whole table, so a micro-batch takes as many pages as all before it: the number of
+versions grows with the logarithm of the pages.  Take many pages for the first one
+where the dimension is large, and delete old versions when no one reads them any more.
 """
 
 from __future__ import annotations
@@ -74,6 +75,8 @@ def run_customers_stream(
 ) -> DataFrame:
     """Read every page that is still missing, then stop; the dimension after the last one.
 
+    The first micro-batch takes ``pages_per_batch`` pages, later ones as many as were read before.
+
     Calling it again with the same ``out_dir`` goes on at the first missing
     page, after a failure as well as for pages added since.  Give the same
     ``initial_target`` again: the first micro-batch is upserted into it.
@@ -82,7 +85,7 @@ def run_customers_stream(
         apply_pages(spark, batch, batch_id, out_dir, initial_target, dt.datetime.now())
 
     after = json.dumps(pages_read(spark, out_dir))
-    pages = stream_api_pages(spark, sorted(endpoints), pagesPerBatch=pages_per_batch, after=after, **api_options)
+    pages = stream_api_pages(spark, sorted(endpoints), pagesPerBatch=pages_per_batch, growing=True, after=after, **api_options)
     query = pages.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir}/_checkpoint").start()
     try:
         query.processAllAvailable()

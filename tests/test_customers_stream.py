@@ -73,6 +73,15 @@ def test_offsets_take_endpoints_one_after_another():
     assert PagedApiStreamReader(options | {"after": json.dumps(start)}).latestOffset() == start
 
 
+def test_growing_micro_batches_are_few():
+    reader = PagedApiStreamReader({"endpoints": ",".join(SHARDS), "pagesPerBatch": "1", "growing": "True", **OPTS})
+    start, read = reader.initialOffset(), []
+    while (end := reader.latestOffset()) != start:
+        read.append(sum(p.last - p.first + 1 for p in reader.partitions(start, end)))
+        start = end
+    assert read == [1, 1, 2, 4, 2]
+
+
 def test_options_reach_the_reader_whatever_their_case(spark):
     opts = OPTS | {"maxAttempts": 1}
     with pytest.raises(Exception, match="no success in 1 attempts"):
