@@ -207,31 +207,24 @@ def raw_sales_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing cells, null tokens, distinct values and longest value per CSV column."""
     raw = read_table(spark, base_dir, "ventes_csv")
     present = set(raw.columns)
-    aggs = []
-    for c in sc.CELL_COLUMNS:
-        cell = F.col(c) if c in present else F.lit(None).cast("string")
-        mapped = F.when(~is_token(cell), cell)
-        aggs += [
-            F.count_if(mapped.isNull()).alias(f"{c}__missing"),
-            F.count_if(is_token(cell)).alias(f"{c}__tokens"),
-            F.countDistinct(mapped).alias(f"{c}__distinct"),
-            F.max(F.char_length(mapped)).alias(f"{c}__maxlen"),
+    # each distinct cell is counted once in a narrow row: name, text, count
+    cells = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), (F.col(c) if c in present else F.lit(None).cast("string")).alias("cell"))
+            for c in sc.CELL_COLUMNS
         ]
-    wide = raw.agg(*aggs)
-    rows = ", ".join(
-        f"'{c}', `{c}__missing`, `{c}__tokens`, `{c}__distinct`, `{c}__maxlen`"
-        for c in sc.CELL_COLUMNS
     )
-    return wide.selectExpr(
-        f"stack({len(sc.CELL_COLUMNS)}, {rows}) AS "
-        "(column_name, missing, tokens, distinct_values, max_length)"
-    ).select(
-        "column_name",
-        F.col("missing").cast("bigint"),
-        F.col("tokens").cast("bigint"),
-        F.col("distinct_values").cast("bigint"),
-        F.col("max_length").cast("int"),
+    texts = raw.select(F.inline(cells)).groupBy("column_name", "cell").agg(F.count(F.lit(1)).alias("lines"))
+    cell, lines, none = F.col("cell"), F.col("lines"), F.lit(0)
+    mapped = F.when(~is_token(cell), cell)
+    profile = texts.groupBy("column_name").agg(
+        F.sum(F.when(mapped.isNull(), lines).otherwise(none)).cast("bigint").alias("missing"),
+        F.sum(F.when(is_token(cell), lines).otherwise(none)).cast("bigint").alias("tokens"),
+        F.count(mapped).cast("bigint").alias("distinct_values"),
+        F.max(F.char_length(mapped)).cast("int").alias("max_length"),
     )
+    names = spark.createDataFrame([(c,) for c in sc.CELL_COLUMNS], "column_name string")  # an empty table has a row for each, too
+    return names.join(profile, "column_name", "left").fillna(0, ["missing", "tokens", "distinct_values"])
 
 
 RAW_SALES_COLUMN_PROFILE_SQL = " UNION ALL ".join(

@@ -133,3 +133,21 @@ def test_missing_channel_column_is_not_a_missing_channel(spark):
     no_channel = sc.sales_extract(full.drop("canal").drop("commentaire"))
     rows = sc.clean_sales(no_channel).collect()
     assert len(rows) == 1 and rows[0]["canal"] is None and rows[0]["montant_total"] is not None
+
+
+def test_first_lines_carry_a_sale_id_once(spark):
+    lines = spark.createDataFrame([("ventes_20250101_00.csv", 1, "7.0", "store")], "file_name string, line_no long, vente_id string, canal string")
+    assert sc.first_lines(lines).columns == ["vente_key", "vente_digits", "file_name", "line_no", "canal"]
+
+
+def test_column_profile_counts_narrow_rows(spark, tmp_path):
+    # made-up lines; counting all columns' distinct values at once would repeat whole lines for each column
+    rows = [("f", 1, "7", "NA"), ("f", 2, "7", None), ("f", 3, "8", "store")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, vente_id string, canal string")
+    for folder, table in (("some", lines), ("none", lines.where("false"))):
+        table.write.parquet(f"{tmp_path}/{folder}/ventes_csv.parquet")
+    profile = sales.raw_sales_column_profile(spark, f"{tmp_path}/some")
+    assert "Expand" not in profile._jdf.queryExecution().toString()
+    found = {r[0]: tuple(r)[1:] for r in profile.collect()}
+    assert found["vente_id"] == (0, 0, 2, 1) and found["canal"] == (2, 1, 1, 5) and found["quantite"] == (3, 0, 0, None)
+    assert {tuple(r)[1:] for r in sales.raw_sales_column_profile(spark, f"{tmp_path}/none").collect()} == {(0, 0, 0, None)}
