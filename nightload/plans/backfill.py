@@ -44,7 +44,7 @@ def stored_versions(spark: SparkSession, raw_lines: DataFrame, first_run: dt.dat
     """
     lines = sc.sales_extract(raw_lines)
     judged_path, versions_path = f"{out_dir}/_staging/judged_sales", f"{out_dir}/_staging/versions"
-    sc.judged_first_lines(lines, per_file=True).write.mode("overwrite").parquet(judged_path)
+    sc.judged_lines(lines, per_file=True).write.mode("overwrite").parquet(judged_path)
     judged = spark.read.parquet(judged_path)
     sc.sales_rejects(lines, judged).write.mode("overwrite").parquet(f"{out_dir}/rejects/{FACT_VENTES.name}")
     wide = sc.kept_wide(judged)

@@ -151,3 +151,10 @@ def test_column_profile_counts_narrow_rows(spark, tmp_path):
     found = {r[0]: tuple(r)[1:] for r in profile.collect()}
     assert found["vente_id"] == (0, 0, 2, 1) and found["canal"] == (2, 1, 1, 5) and found["quantite"] == (3, 0, 0, None)
     assert {tuple(r)[1:] for r in sales.raw_sales_column_profile(spark, f"{tmp_path}/none").collect()} == {(0, 0, 0, None)}
+
+
+def test_rejects_take_one_shuffle_of_the_lines(spark, small_dir):
+    plan = sales.sales_rejects(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning(" in x and "vente_key" in x]
+    # the second one holds only the first lines of very frequent sale ids
+    assert len(shuffles) == 2 and "SortMergeJoin" not in plan
