@@ -3,7 +3,9 @@ from decimal import Decimal
 import pytest
 
 from nightload.operators import sales_cleaning as sc
+from nightload.operators.upsert import upsert
 from nightload.plans import sales
+from nightload.schema import FACT_VENTES
 from tests.conftest import assert_same_rows
 
 LINE_SCHEMA = (
@@ -158,3 +160,29 @@ def test_rejects_take_one_shuffle_of_the_lines(spark, small_dir):
     shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning(" in x and "vente_key" in x]
     # the second one holds only the first lines of very frequent sale ids
     assert len(shuffles) == 2 and "SortMergeJoin" not in plan
+
+
+def test_lines_are_judged_and_looked_up_in_one_shuffle(spark):
+    # made-up lines
+    rows = [("f", 1, "7", "store"), ("f", 2, "07.0", "web"), ("f", 3, "08", None), ("f", 4, "9", "web")]
+    lines = sc.sales_extract(spark.createDataFrame(rows, "file_name string, line_no long, vente_id string, canal string"))
+    stored = spark.sql("SELECT id AS vente_id, timestamp_ntz'2025-01-01' AS date_chargement FROM range(7, 9)")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = sc.judged_lines(lines, stored=stored)
+        plan = judged._jdf.queryExecution().executedPlan().toString()
+        found = {r["line_no"]: (r["reason"], r["vente_id"], str(r["date_chargement"])[:10]) for r in judged.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found == {
+        1: ("kept", None, "2025-01-01"), 2: ("duplicate", "07.0", "None"), 3: ("missing_channel", "08", "2025-01-01"), 4: ("kept", None, "None"),
+    }
+    # the second one holds only the first lines of very frequent sale ids
+    assert sum("Exchange hashpartitioning(" in x and "vente_key" in x for x in plan.splitlines()) == 2
+
+
+def test_a_looked_up_batch_is_joined_only_to_find_untouched_rows(spark):
+    table = FACT_VENTES.empty(spark)
+    joins = [upsert(table, table, FACT_VENTES, None, known)._jdf.queryExecution().analyzed().toString().count("Join") for known in (False, True)]
+    assert joins == [3, 1]
